@@ -71,13 +71,16 @@ def canonical_list(col) -> Column:
 def canonical_list_text(col) -> Column:
     """Canonical text of a list stored as text: a JSON array, or items split on ; , or |.
 
-    Text starting with '[' that parses as a JSON array of strings is read as that
-    array; any other text is split on the separators.  Then as ``canonical_list``.
+    Text starting with '[' is read as a JSON array of strings, or as one item when
+    it is not valid JSON; any other text is split on the separators.  Then as
+    ``canonical_list``.
     """
     c = _c(col)
     stripped = strip_ws(c)
-    as_json = F.when(stripped.startswith("["), F.from_json(stripped, "array<string>"))
-    items = F.coalesce(as_json, F.split(c, LIST_SEP))
+    bracketed = stripped.startswith("[")
+    # A bracketed text that is not a JSON array counts as a single item.
+    as_json = F.coalesce(F.from_json(stripped, "array<string>"), F.array(stripped))
+    items = F.when(bracketed, as_json).otherwise(F.split(c, LIST_SEP))
     return canonical_list(items)
 
 
