@@ -20,7 +20,7 @@ _STATE = "ids array<long>, acc_us long, acc_id long, last_us long, version long"
 
 
 def _merge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches))
+    pdf = pd.concat(list(batches), ignore_index=True)
     if state.exists:
         ids, acc_us, acc_id, last_us, version = state.get
         ids = set(ids)

@@ -29,8 +29,8 @@ def usable_responses(responses: DataFrame) -> DataFrame:
 
 
 def _upsert(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches))
-    best = pdf.loc[pdf["seq"].idxmax()]
+    pdf = pd.concat(list(batches), ignore_index=True)
+    best = pdf.iloc[int(pdf["seq"].to_numpy().argmax())]
     if state.exists and int(best["seq"]) <= state.get[0]:
         return
     state.update((int(best["seq"]),))

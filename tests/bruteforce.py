@@ -430,3 +430,56 @@ def tei_texts(tables_dir, skip=_SKIP):
         if r["path"].lower().endswith(".xml"):
             out[r["path"]] = tei_text(r["content"], skip)
     return out
+
+
+# ------------------------------------------------------------------ download
+
+
+def _strip(s):
+    return s.strip() if isinstance(s, str) else s
+
+
+def _name(title, pid):
+    t = (title or "").strip()
+    if t:
+        return "".join(ch if ch.isalnum() else "_" for ch in t) + ".pdf"
+    return pid + ".pdf"
+
+
+def download_documents(tables_dir):
+    manifest = [m for m in load(tables_dir, "manifest_rows") if m["paperId"] is not None and m["open_access_pdf_url"] is not None]
+    stored = {s["file_name"] for s in load(tables_dir, "stored_pdfs") if s["size"] > 0}
+    attempts = defaultdict(dict)
+    for a in load(tables_dir, "fetch_attempts"):
+        attempts[(a["paper_id"], a["url"])][a["attempt_id"]] = a
+    out, tasks = [], []
+    for m in sorted(manifest, key=lambda m: m["row_idx"]):
+        pid, url = _strip(m["paperId"]), _strip(m["open_access_pdf_url"])
+        row = dict(row_idx=m["row_idx"], paperId=pid, url=url, file_name=None, outcome="failed", reason=None,
+                   strategy=None, attempt=None, attempts=0, small_pdf=None)
+        if pid == "":
+            row.update(paperId=f"<row-{m['row_idx']}>", reason="empty paperId")
+        elif url == "" or url.lower() in ("nan", "none"):
+            row["reason"] = "missing/invalid URL"
+        else:
+            row["_base"] = _name(m["title"], pid)
+            tasks.append(row)
+        out.append(row)
+    first = {}
+    for t in tasks:
+        first.setdefault(t["_base"], t["paperId"])
+    for t in tasks:
+        b = t["_base"]
+        t["file_name"] = b if t["paperId"] == first[b] else b[:-4] + "_" + t["paperId"] + ".pdf"
+        if t["file_name"] in stored:
+            t["outcome"] = "skipped"
+            continue
+        log = attempts.get((t["paperId"], t["url"]), {})
+        t["attempts"] = len(log)
+        ok = [a for a in log.values() if a["status_code"] == 200 and a["content"] is not None and a["content"][:5] == b"%PDF-"]
+        if ok:
+            a = min(ok, key=lambda a: (a["requested_at"], a["attempt_id"]))
+            t.update(outcome="stored", strategy=a["strategy"], attempt=a["attempt"], small_pdf=len(a["content"]) < 1024)
+        else:
+            t["reason"] = "download failed (all retries) for " + t["url"]
+    return out

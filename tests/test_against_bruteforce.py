@@ -8,7 +8,7 @@ import bruteforce as bf
 from litspark.plans import collect, parse, scoring, select
 from litspark.operators.tei_blocks import skip_set
 
-FOLDERS = ["odd", "sf0.001"]
+FOLDERS = os.environ.get("LITSPARK_TEST_FOLDERS", "odd,sf0.001").split(",")
 
 
 def rows(df, cols):
@@ -70,3 +70,10 @@ def test_tei_to_text(spark, tables):
 def test_tei_to_text_with_captions(spark, tables):
     got = {r["path"]: r["text"] for r in parse.tei_to_text_with_captions(spark, tables).collect()}
     assert got == bf.tei_texts(tables, skip_set(include_captions=True))
+
+
+def test_download_documents(spark, tables):
+    from litspark.plans import download
+
+    cols = ["row_idx", "paperId", "url", "file_name", "outcome", "reason", "strategy", "attempt", "attempts", "small_pdf"]
+    assert rows(download.download_documents(spark, tables), cols) == expected(bf.download_documents(tables), cols)
