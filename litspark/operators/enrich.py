@@ -46,11 +46,12 @@ def latest_paper_records(responses: DataFrame) -> DataFrame:
     the same ``seq`` and so count once.  ``max_by`` aggregates partially on each
     executor, so a key repeated across the whole log is never gathered in one task.
     """
-    v = parse_object(F.col("record"))
+    parsed = responses.select("seq", "fetched_at", "record", parse_object(F.col("record")).alias("_v"))
+    v = F.col("_v")
     key = F.coalesce(_non_empty(json_string(v, "$.paperId")), _non_empty(json_string(v, "$.paper.paperId")))
-    usable = responses.select(
-        key.alias("paperId"), "seq", "fetched_at", "record", v.alias("_v")
-    ).where(F.col("paperId").isNotNull())
+    usable = parsed.select(key.alias("paperId"), "seq", "fetched_at", "record", "_v").where(
+        F.col("paperId").isNotNull()
+    )
     cur = F.max_by(F.struct("seq", "fetched_at", "record", "_v"), F.col("seq")).alias("r")
     return usable.groupBy("paperId").agg(cur).select("paperId", "r.*")
 
@@ -62,8 +63,9 @@ def latest_paper_record(responses: DataFrame) -> DataFrame:
 
 def latest_author_record(responses: DataFrame) -> DataFrame:
     """Current record per author key (``authorId`` stripped), with a strictly integer h-index."""
-    v = parse_object(F.col("record"))
-    usable = responses.select(
+    parsed = responses.select("seq", parse_object(F.col("record")).alias("_v"))
+    v = F.col("_v")
+    usable = parsed.select(
         non_blank(json_string(v, "$.authorId")).alias("author_id"),
         "seq",
         F.try_variant_get(v, "$.name", "string").alias("name"),

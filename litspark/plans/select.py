@@ -7,20 +7,33 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from litspark.operators import enrich, harvest
-from litspark.session import read_table
+from litspark.session import ensure_checkpoint_dir, read_table
 
 # Timestamp stamped on enrichment summaries unless the caller gives one.
 STATS_AS_OF = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
 
 class SelectInputs:
-    """The shared intermediate tables of one select run, built lazily once."""
+    """The shared intermediate tables of one select run, built lazily once.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    The candidate table and the current paper records feed several branches of
+    the enrichment (dataset, citing years, status, statistics).  They are written
+    once to the shared checkpoint folder, so each branch reads the stored rows
+    instead of re-parsing pages and responses with its own column pruning.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool = True):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.materialize = materialize
         self._cache: dict[str, DataFrame] = {}
 
+    def _stored(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     def _get(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()
@@ -33,12 +46,14 @@ class SelectInputs:
     def candidates(self) -> DataFrame:
         return self._get(
             "candidates",
-            lambda: harvest.candidate_table(self.table("search_pages"), self.table("search_specs")),
+            lambda: self._stored(harvest.candidate_table(self.table("search_pages"), self.table("search_specs"))),
         )
 
     @property
     def latest_papers(self) -> DataFrame:
-        return self._get("latest_papers", lambda: enrich.latest_paper_records(self.table("paper_responses")))
+        return self._get(
+            "latest_papers", lambda: self._stored(enrich.latest_paper_records(self.table("paper_responses")))
+        )
 
     @property
     def latest_authors(self) -> DataFrame:

@@ -18,12 +18,13 @@ _STATE = "seq long"
 
 def usable_responses(responses: DataFrame) -> DataFrame:
     """Responses whose record is a JSON object with a paper key (``paperId``, else ``paper.paperId``)."""
-    v = parse_object(F.col("record"))
+    parsed = responses.select("seq", "fetched_at", "record", parse_object(F.col("record")).alias("_v"))
+    v = F.col("_v")
     key = F.coalesce(
         F.when(json_string(v, "$.paperId") != "", json_string(v, "$.paperId")),
         F.when(json_string(v, "$.paper.paperId") != "", json_string(v, "$.paper.paperId")),
     )
-    return responses.select(
+    return parsed.select(
         key.alias("paperId"), "seq", F.unix_micros("fetched_at").alias("fetched_us"), "record"
     ).where(F.col("paperId").isNotNull())
 
