@@ -163,7 +163,7 @@ def enriched_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich.review_table(SelectInputs(spark, tables_dir).dataset)
+    return enrich.review_table(SelectInputs(spark, tables_dir).dataset).orderBy("_prov_csv_row")
 
 
 def enrichment_stats(spark: SparkSession, tables_dir: str, as_of: datetime = STATS_AS_OF) -> DataFrame:

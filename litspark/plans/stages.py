@@ -7,6 +7,7 @@ reads them (hit files, review table, failure report are CSV).
 
 from __future__ import annotations
 
+import logging
 import os
 from datetime import datetime, timezone
 
@@ -18,6 +19,8 @@ from litspark.plans.select import SelectInputs
 from litspark.session import ensure_checkpoint_dir, read_table
 from litspark.sinks import writers
 
+log = logging.getLogger(__name__)
+
 
 def run_collect(spark: SparkSession, tables_dir: str, out_dir: str, as_of: datetime | None = None) -> dict[str, str]:
     """Archive every captured page by run, write one hit file per mode and the ledgers beside them."""
@@ -54,6 +57,7 @@ def run_download(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str
     attempts = read_table(spark, tables_dir, "fetch_attempts")
     stored = read_table(spark, tables_dir, "stored_pdfs")
     download.require_rows(download.clean_manifest(manifest))
+    log.info("manifest rows dropped for a missing ID or URL: %d", download.manifest_drop_count(manifest))
     paths = {k: os.path.join(out_dir, k) for k in ("outcomes", "documents", "failures_csv", "failures_ids", "report")}
     writers.write_table(download.download_outcomes(manifest, attempts, stored), paths["outcomes"])
     outcomes = spark.read.parquet(paths["outcomes"])
