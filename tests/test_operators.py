@@ -203,3 +203,12 @@ def test_routing_names_and_collisions(spark):
         2: ("Same__Title_.pdf", False),
         3: ("Same_Title.pdf", True),
     }
+
+
+def test_row_numbers_on_sampled_shuffled_input(spark):
+    # Large enough that range bounds come from a sample, on an input that comes out of a shuffle.
+    df = spark.range(200000).select((F.col("id") * 7919 % 200003).alias("k")).repartition(7).distinct()
+    got = row_numbers(df, [F.col("k")], "r", partitions=16).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("r").alias("d"), F.min("r").alias("lo"), F.max("r").alias("hi"),
+    ).first()
+    assert (got["n"], got["d"], got["lo"], got["hi"]) == (200000, 200000, 1, 200000)
