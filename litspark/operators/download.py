@@ -219,9 +219,9 @@ def failure_records(outcomes: DataFrame) -> DataFrame:
 def stored_documents(outcomes: DataFrame, attempts: DataFrame) -> DataFrame:
     """Accepted PDF bytes under their file names, one row per distinct stored name.
 
-    Only accepted attempts that some stored row chose are read with their bytes;
-    the chosen IDs are joined to the accepted part of the log, which is aggregated
-    on the same key first, so copies of a logged attempt count once.
+    The chosen attempt IDs (one per stored name) are joined to the accepted part of
+    the log, which adaptive execution broadcasts-joins when the picks are small, so
+    only chosen documents move; copies of a logged attempt are then dropped by name.
     """
     picks = (
         outcomes.where(F.col("outcome") == "stored")
@@ -232,9 +232,10 @@ def stored_documents(outcomes: DataFrame, attempts: DataFrame) -> DataFrame:
     accepted = attempts.where(
         (F.col("status_code") == 200) & _starts_pdf(F.col("content"))
     ).select("attempt_id", "content")
-    bytes_by_id = accepted.groupBy("attempt_id").agg(F.first("content").alias("content"))
-    return picks.join(bytes_by_id, "attempt_id").select(
-        "file_name", "paperId", F.length("content").cast("long").alias("size"), "content"
+    return (
+        picks.join(accepted, "attempt_id")
+        .dropDuplicates(["file_name"])
+        .select("file_name", "paperId", F.length("content").cast("long").alias("size"), "content")
     )
 
 

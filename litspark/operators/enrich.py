@@ -45,15 +45,15 @@ def latest_paper_records(responses: DataFrame) -> DataFrame:
     with a NULL or non-object record never replace a usable one; exact repeats have
     the same ``seq`` and so count once.  ``max_by`` aggregates partially on each
     executor, so a key repeated across the whole log is never gathered in one task.
+    Only the JSON text crosses the shuffle; the winner is parsed again afterwards.
     """
     parsed = responses.select("seq", "fetched_at", "record", parse_object(F.col("record")).alias("_v"))
     v = F.col("_v")
     key = F.coalesce(_non_empty(json_string(v, "$.paperId")), _non_empty(json_string(v, "$.paper.paperId")))
-    usable = parsed.select(key.alias("paperId"), "seq", "fetched_at", "record", "_v").where(
-        F.col("paperId").isNotNull()
-    )
-    cur = F.max_by(F.struct("seq", "fetched_at", "record", "_v"), F.col("seq")).alias("r")
-    return usable.groupBy("paperId").agg(cur).select("paperId", "r.*")
+    usable = parsed.select(key.alias("paperId"), "seq", "fetched_at", "record").where(F.col("paperId").isNotNull())
+    cur = F.max_by(F.struct("seq", "fetched_at", "record"), F.col("seq")).alias("r")
+    latest = usable.groupBy("paperId").agg(cur).select("paperId", "r.*")
+    return latest.withColumn("_v", parse_object(F.col("record")))
 
 
 def latest_paper_record(responses: DataFrame) -> DataFrame:

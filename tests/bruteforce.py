@@ -483,3 +483,18 @@ def download_documents(tables_dir):
         else:
             t["reason"] = "download failed (all retries) for " + t["url"]
     return out
+
+
+def stored_documents(tables_dir):
+    log = defaultdict(dict)
+    for a in load(tables_dir, "fetch_attempts"):
+        log[(a["paper_id"], a["url"])][a["attempt_id"]] = a
+    out = {}
+    for row in sorted(download_documents(tables_dir), key=lambda r: r["row_idx"]):
+        if row["outcome"] != "stored" or row["file_name"] in out:
+            continue
+        ok = [a for a in log[(row["paperId"], row["url"])].values()
+              if a["status_code"] == 200 and a["content"] is not None and a["content"][:5] == b"%PDF-"]
+        a = min(ok, key=lambda a: (a["requested_at"], a["attempt_id"]))
+        out[row["file_name"]] = (row["paperId"], len(a["content"]), a["content"])
+    return out

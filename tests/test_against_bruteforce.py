@@ -77,3 +77,10 @@ def test_download_documents(spark, tables):
 
     cols = ["row_idx", "paperId", "url", "file_name", "outcome", "reason", "strategy", "attempt", "attempts", "small_pdf"]
     assert rows(download.download_documents(spark, tables), cols) == expected(bf.download_documents(tables), cols)
+
+
+def test_stored_documents(spark, tables):
+    from litspark.plans import download
+
+    got = {r["file_name"]: (r["paperId"], r["size"], bytes(r["content"])) for r in download.stored_documents(spark, tables).collect()}
+    assert got == bf.stored_documents(tables)
