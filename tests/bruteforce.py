@@ -498,3 +498,122 @@ def stored_documents(tables_dir):
         a = min(ok, key=lambda a: (a["requested_at"], a["attempt_id"]))
         out[row["file_name"]] = (row["paperId"], len(a["content"]), a["content"])
     return out
+
+
+def enrichment_status(tables_dir):
+    papers = latest_papers(tables_dir)
+    answered = {r["requested_id"] for r in load(tables_dir, "paper_responses") if r["http_status"] == 200}
+    out = []
+    for c in candidate_table(tables_dir):
+        pid = c["paperId"]
+        if pid is None or not pid.strip():
+            s = "blank_id"
+        elif pid in papers:
+            s = "matched"
+        elif pid in answered:
+            s = "not_found"
+        else:
+            s = "lookup_failed"
+        out.append(dict(_prov_csv_row=c["_prov_csv_row"], paperId=pid, status=s))
+    return out
+
+
+def distinct_author_ids(tables_dir):
+    keys = set()
+    for _r, rec in latest_papers(tables_dir).values():
+        for a in rec.get("authors") if isinstance(rec.get("authors"), list) else []:
+            k = slot_key(a)
+            if k is not None:
+                keys.add(k)
+    return [dict(author_id=k, ord=i, batch_no=(i - 1) // 100) for i, k in enumerate(sorted(keys), 1)]
+
+
+def resume_harvest_runs(tables_dir):
+    specs = {s["spec_id"]: s for s in load(tables_dir, "search_specs")}
+    runs = defaultdict(list)
+    for p in load(tables_dir, "search_pages"):
+        runs[p["run_id"]].append(p)
+    out = []
+    for run, pages in runs.items():
+        def tok(p):
+            b = jobj(p["body"]) if p["http_status"] == 200 else None
+            return (b is not None), (b.get("token") if b is not None else None)
+
+        if any(ok and t is None for ok, t in map(tok, pages)):
+            continue
+        good = [p for p in pages if tok(p) == (True, tok(p)[1]) and tok(p)[1] is not None]
+        last = max(good, key=lambda p: (p["page_no"], p["fetched_at"], p["page_id"])) if good else None
+        errs = [p for p in pages if p["http_status"] != 200]
+        err = max(errs, key=lambda p: (p["page_no"], p["fetched_at"], p["page_id"])) if errs else None
+        sid = pages[0]["spec_id"]
+        out.append(dict(
+            run_id=run, spec_id=sid, mode=specs.get(sid, {}).get("mode"),
+            last_good_page=None if last is None else last["page_no"],
+            next_page_no=0 if last is None else last["page_no"] + 1,
+            token=None if last is None else tok(last)[1],
+            error_status=None if err is None else err["http_status"],
+        ))
+    return out
+
+
+def mode_overlap(tables_dir):
+    agg = {}
+    for h in collect_hits(tables_dir):
+        if h["paperId"] is None:
+            continue
+        a = agg.setdefault(h["paperId"], dict(paperId=h["paperId"], in_broad=False, in_precise=False, hits=0, runs=set()))
+        a["in_broad"] |= h["mode"] == "BROAD"
+        a["in_precise"] |= h["mode"] == "PRECISE"
+        a["hits"] += 1
+        a["runs"].add(h["run_id"])
+    return [dict(a, runs=len(a["runs"])) for a in agg.values()]
+
+
+def download_report(tables_dir):
+    rows = download_documents(tables_dir)
+    m = load(tables_dir, "manifest_rows")
+    routing = sum(r["reason"] in ("empty paperId", "missing/invalid URL") for r in rows)
+    fetch_failed = sum(r["outcome"] == "failed" and r["file_name"] is not None for r in rows)
+    return dict(
+        rows_in=len(m), rows_dropped=sum(x["paperId"] is None or x["open_access_pdf_url"] is None for x in m),
+        tasks=sum(r["file_name"] is not None for r in rows), skipped=sum(r["outcome"] == "skipped" for r in rows),
+        stored=sum(r["outcome"] == "stored" for r in rows), failed_routing=routing, failed_fetch=fetch_failed,
+        failed_total=routing + fetch_failed, small_pdfs=sum(bool(r["small_pdf"]) for r in rows),
+    )
+
+
+def tei_front_and_errors(tables_dir):
+    front, errors = {}, {}
+    for r in load(tables_dir, "tei_files"):
+        if not r["path"].lower().endswith(".xml"):
+            continue
+        c = r["content"]
+        if re.search(rb"<!ENTITY", c):
+            errors[r["path"]] = "entity_declaration"
+            continue
+        try:
+            root = ET.fromstring(c)
+        except ET.ParseError:
+            errors[r["path"]] = "malformed"
+            continue
+        order = []
+
+        def walk(el):
+            if _ln(el.tag) in _SKIP:
+                return
+            order.append(el)
+            for ch in el:
+                walk(ch)
+
+        walk(root)
+
+        def first(name):
+            for el in order:
+                if _ln(el.tag) == name:
+                    t = _text(el, _SKIP)
+                    if t:
+                        return t
+            return None
+
+        front[r["path"]] = (first("title"), first("abstract"))
+    return front, errors

@@ -84,3 +84,56 @@ def test_stored_documents(spark, tables):
 
     got = {r["file_name"]: (r["paperId"], r["size"], bytes(r["content"])) for r in download.stored_documents(spark, tables).collect()}
     assert got == bf.stored_documents(tables)
+
+
+def test_enrichment_status(spark, tables):
+    cols = ["_prov_csv_row", "paperId", "status"]
+    assert rows(select.enrichment_status(spark, tables), cols) == expected(bf.enrichment_status(tables), cols)
+
+
+def test_distinct_author_ids(spark, tables):
+    cols = ["author_id", "ord", "batch_no"]
+    assert rows(select.distinct_author_ids(spark, tables), cols) == expected(bf.distinct_author_ids(tables), cols)
+
+
+def test_resume_harvest_runs(spark, tables):
+    cols = ["run_id", "spec_id", "mode", "last_good_page", "next_page_no", "token", "error_status"]
+    assert rows(collect.resume_harvest_runs(spark, tables), cols) == expected(bf.resume_harvest_runs(tables), cols)
+
+
+def test_mode_overlap(spark, tables):
+    cols = ["paperId", "in_broad", "in_precise", "hits", "runs"]
+    assert rows(collect.mode_overlap(spark, tables), cols) == expected(bf.mode_overlap(tables), cols)
+
+
+def test_download_report(spark, tables):
+    from litspark.plans import download
+
+    assert download.download_report(spark, tables).first().asDict() == bf.download_report(tables)
+
+
+def test_tei_front_matter_and_errors(spark, tables):
+    front, errors = bf.tei_front_and_errors(tables)
+    got_front = {r["path"]: (r["title"], r["abstract"]) for r in parse.tei_front_matter(spark, tables).collect()}
+    got_err = {r["path"]: r["kind"] for r in parse.tei_errors(spark, tables).collect()}
+    assert got_front == front
+    assert got_err == errors
+
+
+def test_approximate_queries_within_bounds(spark, tables):
+    exact = {}
+    for h in bf.collect_hits(tables):
+        if h["paperId"] is not None:
+            exact.setdefault(h["run_id"], set()).add(h["paperId"])
+    for r in collect.approx_distinct_papers_per_run(spark, tables).collect():
+        n = len(exact.get(r["run_id"], ()))
+        assert abs(r["approx_papers"] - n) <= 0.05 * n, (r, n)
+    m = {r["metric"]: r for r in scoring.approx_metric_bounds(spark, tables).collect()}
+    metrics = scoring.paper_metrics(spark, tables).collect()
+    for name, r in m.items():
+        vals = sorted(x[name] for x in metrics if x[name] is not None)
+        assert r["n"] == len(vals)
+        for q, b in ((0.05, r["lo"]), (0.95, r["hi"])):
+            target = q * (len(vals) - 1)
+            ranks = [i for i, v in enumerate(vals) if v == b]
+            assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * len(vals) + 1e-9, (name, q, b)
