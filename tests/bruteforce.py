@@ -617,3 +617,58 @@ def tei_front_and_errors(tables_dir):
 
         front[r["path"]] = (first("title"), first("abstract"))
     return front, errors
+
+
+# ------------------------------------------------------------------ search and text variants
+
+
+def corpus(tables_dir):
+    out = {}
+    for pid, (_r, rec) in latest_papers(tables_dir).items():
+        text = (jstr(rec.get("title")) or "") + " " + (jstr(rec.get("abstract")) or "")
+        out[pid] = (re.findall(r"[^\W_]+", text.lower()), jint(rec.get("year")))
+    return out
+
+
+def token_match(query_tree, toks, phrase_cls):
+    def word(w, t):
+        return t.startswith(w[:-1].lower()) if w.endswith("*") else t == w.lower()
+
+    def phrase(ws, slop):
+        def chain(i, j):
+            if j == len(ws):
+                return True
+            return any(word(ws[j], toks[k]) and chain(k, j + 1) for k in range(i + 1, min(i + slop + 2, len(toks))))
+
+        return any(word(ws[0], toks[i]) and chain(i, 1) for i in range(len(toks)))
+
+    def ev(node):
+        if isinstance(node, phrase_cls):
+            return phrase(node.words, node.slop)
+        vals = [ev(a) for a in node.args]
+        return all(vals) if node.kind == "and" else any(vals)
+
+    return ev(query_tree)
+
+
+def hit_facets(tables_dir):
+    fields, types = defaultdict(set), defaultdict(set)
+    for p in unique_pages(load(tables_dir, "search_pages")):
+        body = jobj(p["body"]) if p["http_status"] == 200 else None
+        if body is None or not isinstance(body.get("data"), list):
+            continue
+        for h in body["data"]:
+            if isinstance(h, dict) and isinstance(h.get("paperId"), str):
+                fields[h["paperId"]].update(x.strip() for x in str_list(h.get("fieldsOfStudy")) or [])
+                types[h["paperId"]].update(x.strip() for x in str_list(h.get("publicationTypes")) or [])
+    return fields, types
+
+
+_CITE_NUM = re.compile(r"\[\s*\d+(?:\s*[,\-–]\s*\d+)*\s*\]")
+_CITE_AUTHOR = re.compile(r"\(\s*[A-Z][A-Za-z\-\s\.]{1,60}?,\s*\d{4}[a-z]?\s*\)")
+
+
+def without_citations(text):
+    if text is None:
+        return None
+    return re.sub(r"\s+", " ", _CITE_AUTHOR.sub(" ", _CITE_NUM.sub(" ", text))).strip()

@@ -137,3 +137,71 @@ def test_approximate_queries_within_bounds(spark, tables):
             target = q * (len(vals) - 1)
             ranks = [i for i, v in enumerate(vals) if v == b]
             assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * len(vals) + 1e-9, (name, q, b)
+
+
+def test_search_text_and_by_spec(spark, tables):
+    from litspark.operators import search as search_ops
+    from litspark.plans import search
+
+    specs = bf.load(tables, "search_specs")
+    docs = bf.corpus(tables)
+    q1 = next(s["query"] for s in specs if s["spec_id"] == 1)
+    tree = search_ops.parse_query(q1)
+    want = {pid for pid, (toks, _y) in docs.items() if bf.token_match(tree, toks, search_ops.Phrase)}
+    assert {r["paperId"] for r in search.search_text(spark, tables).collect()} == want
+
+    fields, types = bf.hit_facets(tables)
+    expect = set()
+    for s in specs:
+        lo, hi = (int(x) for x in s["year"].split("-"))
+        t = search_ops.parse_query(s["query"])
+        for pid, (toks, y) in docs.items():
+            if y is None or not lo <= y <= hi or s["fieldsOfStudy"] not in fields.get(pid, ()):
+                continue
+            if s["publicationTypes"] is not None and s["publicationTypes"] not in types.get(pid, ()):
+                continue
+            if bf.token_match(t, toks, search_ops.Phrase):
+                expect.add((s["spec_id"], s["mode"], pid))
+    got = {(r["spec_id"], r["mode"], r["paperId"]) for r in search.search_by_spec(spark, tables).collect()}
+    assert got == expect
+
+
+def test_filter_facets(spark, tables):
+    from litspark.plans import search
+
+    want = set()
+    for p in bf.unique_pages(bf.load(tables, "search_pages")):
+        body = bf.jobj(p["body"]) if p["http_status"] == 200 else None
+        if body is None or not isinstance(body.get("data"), list):
+            continue
+        for pos, h in enumerate(body["data"]):
+            y = bf.year_of(bf.jstr(h.get("publicationDate")))
+            f = [x.strip() for x in bf.str_list(h.get("fieldsOfStudy")) or []] if h.get("fieldsOfStudy") is not None else None
+            t = [x.strip() for x in bf.str_list(h.get("publicationTypes")) or []] if h.get("publicationTypes") is not None else None
+            if y is not None and 2020 <= y <= 2026 and f and "Computer Science" in f and t and "Review" in t:
+                want.add((p["run_id"], p["page_no"], pos, h.get("paperId"), y))
+    got = {(r["run_id"], r["page_no"], r["pos"], r["paperId"], r["year"]) for r in search.filter_facets(spark, tables).collect()}
+    assert got == want
+
+
+def test_tei_no_citations(spark, tables):
+    got = {r["path"]: r["text"] for r in parse.tei_to_text_no_citations(spark, tables).collect()}
+    assert got == {p: bf.without_citations(t) for p, t in bf.tei_texts(tables).items()}
+
+
+def test_tei_text_blocks_rebuild_the_text(spark, tables):
+    blocks = {}
+    for r in parse.tei_text_blocks(spark, tables).collect():
+        blocks.setdefault(r["path"], []).append((r["pos"], r["kind"], r["text"]))
+    texts = {p: t for p, t in bf.tei_texts(tables).items() if t is not None}
+    for path, text in texts.items():
+        got = sorted(blocks.get(path, []))
+        assert [p for p, _k, _t in got] == list(range(len(got)))
+        assert "\n\n".join(t for _p, _k, t in got) == text
+    body = {(r["path"], r["pos"]): r["text"] for r in parse.tei_body_blocks(spark, tables).collect()}
+    fallback = {(r["path"], r["pos"]): r["text"] for r in parse.tei_fallback_blocks(spark, tables).collect()}
+    for path, items in blocks.items():
+        kinds = [k for _p, k, _t in sorted(items)]
+        assert kinds == sorted(kinds, key=["title", "abstract", "body", "fallback"].index)
+        assert [t for _p, k, t in sorted(items) if k == "body"] == [body[(path, i)] for i in range(kinds.count("body"))]
+        assert [t for _p, k, t in sorted(items) if k == "fallback"] == [fallback[(path, i)] for i in range(kinds.count("fallback"))]
