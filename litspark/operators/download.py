@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litspark.functions import host_of, strip_ws, target_file_name
+from litspark.session import ensure_checkpoint_dir
 
 # First bytes of every PDF file.
 PDF_MAGIC = "X'255044462D'"  # b"%PDF-"
@@ -162,21 +163,32 @@ OUTCOME_COLUMNS = [
 ]
 
 
+def routed_manifest(manifest: DataFrame) -> DataFrame:
+    """Cleaned rows with their route, reason, identifier and base file name, in one projection."""
+    cleaned = clean_manifest(manifest)
+    routed = route_manifest(cleaned).drop("url")
+    base = F.when(F.col("route") == "task", target_file_name(F.col("title"), F.col("paperId")))
+    return cleaned.join(routed, "row_idx").withColumn("base_name", base)
+
+
 def download_outcomes(manifest: DataFrame, attempts: DataFrame, stored: DataFrame) -> DataFrame:
     """One outcome per cleaned manifest row: skipped, stored or failed (with its reason).
 
+    The routed manifest (one narrow row per manifest row) is stored once with a
+    reliable checkpoint, since the collision rules join it with itself; the fetch
+    log is reduced to one summary row per task before it meets the manifest.
     Keeps ``_attempt_id``, the accepted attempt of stored rows, for ``stored_documents``.
     """
-    cleaned = clean_manifest(manifest)
-    routed = route_manifest(cleaned)
-    resolved = resolve_name_collisions(target_file_names(routed, cleaned))
+    ensure_checkpoint_dir(manifest.sparkSession)
+    routed = routed_manifest(manifest).checkpoint(eager=True)
+    tasks_named = routed.where(F.col("route") == "task").select("row_idx", "paperId", "base_name")
+    resolved = resolve_name_collisions(tasks_named)
     skipped = skip_existing(resolved, stored)
     summary = attempt_summary(judged_attempts(attempts)).withColumnRenamed("url", "_aurl")
 
     tasks = (
-        routed.where(F.col("route") == "task")
-        .join(resolved.select("row_idx", "paperId", "file_name"), "row_idx")
-        .join(skipped.select("row_idx", "skipped"), "row_idx")
+        routed.where(F.col("route") == "task").select("row_idx", "paperId", "url")
+        .join(skipped, "row_idx")
         .join(summary, (F.col("paperId") == F.col("paper_id")) & (F.col("url") == F.col("_aurl")), "left")
     )
     chosen = F.col("chosen")
