@@ -21,6 +21,7 @@ from litspark.functions.text import (
     collapse_ws,
     doi_from_url,
     host_of,
+    lenient_year,
     non_blank,
     normalize_doi,
     page_count,
@@ -39,6 +40,7 @@ __all__ = [
     "collapse_ws",
     "doi_from_url",
     "host_of",
+    "lenient_year",
     "json_array",
     "json_bool",
     "json_int",

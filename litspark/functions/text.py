@@ -53,6 +53,12 @@ def parse_year(col) -> Column:
     return F.when(c.rlike("^[0-9]{4}"), F.substring(c, 1, 4).cast("int"))
 
 
+def lenient_year(col) -> Column:
+    """Year from text that may be written as a float ('2013.0' gives 2013, truncating); junk gives NULL."""
+    d = strip_ws(col).try_cast("double")
+    return F.when(~F.isnan(d) & (F.abs(d) < 1e9), F.floor(d).cast("int") + F.when(d < 0, F.when(F.floor(d) != d, 1).otherwise(0)).otherwise(0))
+
+
 def canonical_list(col) -> Column:
     """Canonical text of a list of strings.
 

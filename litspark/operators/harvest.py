@@ -294,3 +294,53 @@ def approx_distinct_papers_per_run(hits: DataFrame, rsd: float = 0.01) -> DataFr
         F.approx_count_distinct("paperId", rsd).cast("double").alias("approx_papers"),
         F.count(F.lit(1)).alias("hits"),
     )
+
+
+# camelCase hit columns and the canonical names they feed.
+CANONICAL_NAMES = {
+    "publicationDate": "publication_date",
+    "publicationTypes": "publication_types",
+    "fieldsOfStudy": "fields_of_study",
+    "influentialCitationCount": "influential_citation_count",
+}
+
+
+def canonicalize_columns(hits: DataFrame) -> DataFrame:
+    """Add each canonical column from its camelCase source when the source exists and it does not.
+
+    Lists become canonical list text, the count and the year are read leniently
+    (``'3.0'`` gives 3), and ``_mode_display`` copies the first column when that
+    column is called ``mode`` in any case.
+    """
+    from litspark.functions import canonical_list_text, lenient_year
+
+    out = hits
+    for src, dst in CANONICAL_NAMES.items():
+        if src in out.columns and dst not in out.columns:
+            c = F.col(src)
+            if dst in ("publication_types", "fields_of_study"):
+                c = canonical_list_text(c)
+            elif dst == "influential_citation_count":
+                c = lenient_year(c).cast("long")
+            out = out.withColumn(dst, c)
+    if "year" in out.columns:
+        out = out.withColumn("year", lenient_year(F.col("year")))
+    first = hits.columns[0]
+    if first.lower() == "mode" and "_mode_display" not in out.columns:
+        out = out.withColumn("_mode_display", F.col(first))
+    return out
+
+
+def candidates_from_hit_files(hit_files: DataFrame) -> DataFrame:
+    """The candidate table from hit CSV files: PRECISE files first, then BROAD, then file and line order.
+
+    ``hit_files`` comes from ``sources.files.read_harvest_csv`` (with ``_file`` and
+    ``_line`` taken at the scan).  Row numbers come from ``row_numbers``, so no
+    single task sorts the hits.
+    """
+    from litspark.operators.ordering import row_numbers
+
+    c = canonicalize_columns(hit_files)
+    rank = F.coalesce(_rank(F.col("mode"), PRECISE_FIRST), F.lit(3))
+    numbered = row_numbers(c.withColumn("_rank", rank), [F.col("_rank"), F.col("_file"), F.col("_line")], "_prov_csv_row")
+    return numbered.select(*CANDIDATE_COLUMNS)

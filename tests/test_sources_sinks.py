@@ -61,3 +61,25 @@ def test_table_versions(spark):
     v1 = writers.write_table_version(df, base, 1)
     v2 = writers.write_table_version(df.limit(1), base, 2)
     assert spark.read.parquet(v1).count() == 3 and spark.read.parquet(v2).count() == 1
+
+
+def test_candidates_from_hit_files_equal_page_candidates(spark, data_dir):
+    from litspark.operators import harvest
+    from litspark.session import read_table
+
+    tables = os.path.join(data_dir, "odd")
+    pages, specs = read_table(spark, tables, "search_pages"), read_table(spark, tables, "search_specs")
+    out = tempfile.mkdtemp(prefix="hitfiles-")
+    writers.write_hit_files(harvest.collect_hits(pages, specs), out)
+    from_files = harvest.candidates_from_hit_files(files.read_harvest_csv(spark, out))
+    cols = harvest.CANDIDATE_COLUMNS
+    want = {tuple(r) for r in harvest.candidate_table(pages, specs).select(*cols).collect()}
+    got = {tuple(r) for r in from_files.select(*cols).collect()}
+    assert got == want
+
+
+def test_lenient_year(spark):
+    from litspark.functions import lenient_year
+
+    df = spark.createDataFrame([("2013.0",), ("2013.7",), ("nan",), ("",), (None,), (" 2020 ",), ("x",)], "x string")
+    assert [r[0] for r in df.select(lenient_year(F.col("x"))).collect()] == [2013, 2013, None, None, None, 2020, None]
