@@ -307,9 +307,13 @@ def enriched_dataset(candidates: DataFrame, enrichment: DataFrame) -> DataFrame:
     """Every candidate row with its paper's enrichment; unmatched rows keep NULLs.
 
     The per-paper table has one row per key, so the left join keeps the row count.
-    Candidate columns (title and year included) are never replaced.
+    Candidate columns (title and year included) are never replaced.  Rows without
+    a paperId can never match; they bypass the join instead of all hashing to one
+    reducer, and a hot paperId is split by adaptive skew-join handling.
     """
-    return conform_dataset(candidates.join(enrichment, "paperId", "left"))
+    keyed = candidates.where(F.col("paperId").isNotNull()).join(enrichment, "paperId", "left")
+    keyless = candidates.where(F.col("paperId").isNull())
+    return conform_dataset(keyed).unionByName(conform_dataset(keyless))
 
 
 def enrichment_status(candidates: DataFrame, latest: DataFrame, responses: DataFrame) -> DataFrame:
@@ -321,16 +325,20 @@ def enrichment_status(candidates: DataFrame, latest: DataFrame, responses: DataF
         .distinct()
         .withColumn("_a", F.lit(True))
     )
-    c = candidates.select("_prov_csv_row", "paperId")
+    c = candidates.select("_prov_csv_row", "paperId").where(F.col("paperId").isNotNull())
+    keyless = candidates.where(F.col("paperId").isNull()).select(
+        "_prov_csv_row", "paperId", F.lit("blank_id").alias("status")
+    )
     status = (
         F.when(non_blank(F.col("paperId")).isNull(), "blank_id")
         .when(F.col("_m"), "matched")
         .when(F.col("_a"), "not_found")
         .otherwise("lookup_failed")
     )
-    return c.join(matched, "paperId", "left").join(answered, "paperId", "left").select(
+    keyed = c.join(matched, "paperId", "left").join(answered, "paperId", "left").select(
         "_prov_csv_row", "paperId", status.alias("status")
     )
+    return keyed.unionByName(keyless)
 
 
 # Scoring weights of the review metrics.
