@@ -344,3 +344,35 @@ def candidates_from_hit_files(hit_files: DataFrame) -> DataFrame:
     rank = F.coalesce(_rank(F.col("mode"), PRECISE_FIRST), F.lit(3))
     numbered = row_numbers(c.withColumn("_rank", rank), [F.col("_rank"), F.col("_file"), F.col("_line")], "_prov_csv_row")
     return numbered.select(*CANDIDATE_COLUMNS)
+
+
+def harvest_completeness(pages: DataFrame, specs: DataFrame) -> DataFrame:
+    """Per run: the hit total the service reported against the hits actually archived.
+
+    ``reported_total`` is the ``total`` of the run's first 200 page (JSON integer);
+    ``hits_retrieved`` counts the hits of its unique 200 pages; ``missing`` is the
+    difference when both are known.  A run is complete when it reached a final page
+    and retrieved at least the reported total.
+    """
+    first_total = F.min_by(F.col("_total"), F.col("page_no"))
+    totals = (
+        unique_pages(pages)
+        .where((F.col("http_status") == 200) & is_json_object(F.col("body")))
+        .select("run_id", "page_no", F.col("body"))
+    )
+    from litspark.functions import json_int, parse_object
+
+    totals = totals.select("run_id", "page_no", json_int(parse_object(F.col("body")), "$.total").alias("_total"))
+    reported = totals.groupBy("run_id").agg(first_total.alias("reported_total"))
+    ledger = harvest_ledger(pages, specs).select("run_id", "spec_id", "mode", "hits_retrieved", "completed")
+    out = ledger.join(reported, "run_id", "left")
+    missing = F.col("reported_total") - F.col("hits_retrieved")
+    return out.select(
+        "run_id",
+        "spec_id",
+        "mode",
+        "reported_total",
+        "hits_retrieved",
+        missing.alias("missing"),
+        (F.col("completed") & F.coalesce(missing <= 0, F.lit(False))).alias("complete"),
+    )

@@ -205,3 +205,19 @@ def test_tei_text_blocks_rebuild_the_text(spark, tables):
         assert kinds == sorted(kinds, key=["title", "abstract", "body", "fallback"].index)
         assert [t for _p, k, t in sorted(items) if k == "body"] == [body[(path, i)] for i in range(kinds.count("body"))]
         assert [t for _p, k, t in sorted(items) if k == "fallback"] == [fallback[(path, i)] for i in range(kinds.count("fallback"))]
+
+
+def test_harvest_completeness(spark, tables):
+    hits = {}
+    for h in bf.collect_hits(tables):
+        hits[h["run_id"]] = hits.get(h["run_id"], 0) + 1
+    totals = {}
+    for p in sorted(bf.unique_pages(bf.load(tables, "search_pages")), key=lambda p: p["page_no"]):
+        b = bf.jobj(p["body"]) if p["http_status"] == 200 else None
+        if b is not None and p["run_id"] not in totals:
+            totals[p["run_id"]] = bf.jint(b.get("total"))
+    for r in collect.harvest_completeness(spark, tables).collect():
+        assert r["hits_retrieved"] == hits.get(r["run_id"], 0)
+        assert r["reported_total"] == totals.get(r["run_id"])
+        if r["reported_total"] is not None:
+            assert r["missing"] == r["reported_total"] - r["hits_retrieved"]
