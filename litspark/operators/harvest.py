@@ -376,3 +376,9 @@ def harvest_completeness(pages: DataFrame, specs: DataFrame) -> DataFrame:
         missing.alias("missing"),
         (F.col("completed") & F.coalesce(missing <= 0, F.lit(False))).alias("complete"),
     )
+
+
+def unified_ledger(modes: DataFrame) -> DataFrame:
+    """All mode ledgers nested in one row under their shared timestamp, broad first."""
+    entry = F.struct("mode_order", "mode", "runs", "failed_runs", "pages", "hits_retrieved")
+    return modes.groupBy("as_of").agg(F.array_sort(F.collect_list(entry)).alias("modes"))

@@ -83,3 +83,24 @@ def test_lenient_year(spark):
 
     df = spark.createDataFrame([("2013.0",), ("2013.7",), ("nan",), ("",), (None,), (" 2020 ",), ("x",)], "x string")
     assert [r[0] for r in df.select(lenient_year(F.col("x"))).collect()] == [2013, 2013, None, None, None, 2020, None]
+
+
+def test_choose_manifest(spark):
+    a = spark.createDataFrame([("x",)], "other string")
+    b = spark.createDataFrame([("p", "u")], "` paperId ` string, `open_access_pdf_url ` string")
+    c = spark.createDataFrame([("q", "v")], "paperId string, open_access_pdf_url string")
+    assert files.choose_manifest({"a": a, "b": b, "c": c}, "c").first()["paperId"] == "q"
+    assert files.choose_manifest({"a": a, "b": b, "c": c}, "a").first()["paperId"] == "p"
+    import pytest
+
+    with pytest.raises(ValueError):
+        files.choose_manifest({"a": a})
+
+
+def test_unified_ledger_broad_first(spark, data_dir):
+    from litspark.operators import harvest
+    from litspark.plans import collect
+
+    row = harvest.unified_ledger(collect.mode_ledger(spark, os.path.join(data_dir, "odd"))).collect()
+    assert len(row) == 1
+    assert [m["mode"] for m in row[0]["modes"]] == ["BROAD", "PRECISE"]
