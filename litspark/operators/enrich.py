@@ -23,7 +23,6 @@ from litspark.functions import (
     normalize_doi,
     page_count,
     parse_object,
-    strip_ws,
 )
 from litspark.operators.ordering import row_numbers
 

@@ -2,8 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
-
 from litspark.operators import download, fetch
 
 URL = "http://example.com/doc.pdf"
