@@ -221,3 +221,19 @@ def test_harvest_completeness(spark, tables):
         assert r["reported_total"] == totals.get(r["run_id"])
         if r["reported_total"] is not None:
             assert r["missing"] == r["reported_total"] - r["hits_retrieved"]
+
+
+def test_review_sheet_text(spark, tables):
+    want = {}
+    for r in bf.enriched_dataset(tables):
+        m = r.get("mean_author_hindex")
+        oa = r.get("is_open_access")
+        want[r["_prov_csv_row"]] = (
+            "" if m is None else repr(m),
+            "" if oa is None else ("TRUE" if oa else "FALSE"),
+            "" if r.get("year") is None else str(r["year"]),
+            "" if r.get("citation_count") is None else str(r["citation_count"]),
+        )
+    got = {r["_prov_csv_row"]: (r["mean_author_hindex"], r["is_open_access"], r["year"], r["citation_count"])
+           for r in select.review_sheet(spark, tables).collect()}
+    assert got == want
