@@ -23,12 +23,14 @@ def _spec_rows(s: SelectInputs) -> list[dict]:
 
 
 def filter_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits inside the year range that list the field (and the publication type)."""
     s = SelectInputs(spark, tables_dir)
     raw = harvest.read_raw_pages(s.table("search_pages"))
     return search.filter_facets(raw, FACET_YEARS[0], FACET_YEARS[1], FACET_FIELD, FACET_TYPE)
 
 
 def search_text(spark: SparkSession, tables_dir: str, spec_id: int = SEARCH_SPEC_ID) -> DataFrame:
+    """Papers whose title and abstract match the stored search string of one spec."""
     s = SelectInputs(spark, tables_dir)
     row = s.table("search_specs").where(F.col("spec_id") == spec_id).select("query").first()
     if row is None:
@@ -37,6 +39,7 @@ def search_text(spark: SparkSession, tables_dir: str, spec_id: int = SEARCH_SPEC
 
 
 def search_by_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (spec, paper) pair where the paper matches the spec's query, years and facets."""
     s = SelectInputs(spark, tables_dir)
     raw = harvest.read_raw_pages(s.table("search_pages"))
     return search.search_by_spec(search.paper_corpus(s.latest_papers), raw, _spec_rows(s))

@@ -98,74 +98,92 @@ class SelectInputs:
 
 
 def reference_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cited-year edges of each paper's current reference lookup, JSON integers only."""
     return SelectInputs(spark, tables_dir).ref_years
 
 
 def first_year_per_paper(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per candidate paper: the year of its first candidate row, the citing year."""
     return SelectInputs(spark, tables_dir).first_years
 
 
 def join_reference_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cited year of a candidate paper beside its citing year, flagged when not later."""
     return SelectInputs(spark, tables_dir).joined_years
 
 
 def max_cited_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per paper with a current record: the newest cited year not later than the paper."""
     return SelectInputs(spark, tables_dir).recency
 
 
 def latest_paper_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current record per paper key from the batch lookup log (last usable response)."""
     return SelectInputs(spark, tables_dir).latest_papers.drop("_v")
 
 
 def latest_author_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current record per author key, with a strictly integer h-index."""
     return SelectInputs(spark, tables_dir).latest_authors
 
 
 def paper_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed enrichment fields of each current paper record; wrong JSON types read as NULL."""
     return SelectInputs(spark, tables_dir).fields.select(*enrich.PAPER_FIELD_COLUMNS)
 
 
 def canonical_external_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current record's external identifier map as deterministic JSON text."""
     return enrich.canonical_external_ids(SelectInputs(spark, tables_dir).fields)
 
 
 def normalize_doi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw DOI of each current record and its bare lower-case form (NULL when invalid)."""
     return enrich.normalized_dois(SelectInputs(spark, tables_dir).fields)
 
 
 def doi_from_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DOI recovered from each record's open-access link when it points at a DOI resolver."""
     return enrich.dois_from_urls(SelectInputs(spark, tables_dir).fields)
 
 
 def page_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw journal page range of each record and the page count it gives."""
     return enrich.page_counts(SelectInputs(spark, tables_dir).fields)
 
 
 def author_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each author slot of each current record with its author's h-index, order and repeats kept."""
     return SelectInputs(spark, tables_dir).slots
 
 
 def distinct_author_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every author to look up, once, in code-point order, with its lookup batch of 100."""
     return enrich.distinct_author_ids(SelectInputs(spark, tables_dir).latest_papers)
 
 
 def author_hindex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per paper: the authors' h-indexes in slot order and their mean."""
     return SelectInputs(spark, tables_dir).hindex
 
 
 def enrichment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per candidate row: matched, not_found, lookup_failed or blank_id."""
     s = SelectInputs(spark, tables_dir)
     return enrich.enrichment_status(s.candidates, s.latest_papers, s.table("paper_responses"))
 
 
 def enriched_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every candidate row enriched with paper, author and reference data, 23 fixed columns."""
     return SelectInputs(spark, tables_dir).dataset
 
 
 def review_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched dataset's first 21 columns as text, missing as empty, in row order."""
     return enrich.review_table(SelectInputs(spark, tables_dir).dataset).orderBy("_prov_csv_row")
 
 
 def enrichment_stats(spark: SparkSession, tables_dir: str, as_of: datetime = STATS_AS_OF) -> DataFrame:
+    """One summary row of the enrichment: rows, IDs requested and matched, authors, weights."""
     s = SelectInputs(spark, tables_dir)
     return enrich.enrichment_stats(s.candidates, s.dataset, s.latest_papers, as_of)

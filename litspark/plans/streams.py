@@ -21,15 +21,18 @@ def _dirs(spark: SparkSession, purpose: str, work: str | None) -> tuple[str, str
 
 
 def stream_paper_upsert(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """The current paper table after streaming the lookup log through keyed upserts."""
     out, ck = _dirs(spark, "paper_upsert", work)
     return paper_upsert.run_paper_upsert(spark, stream_table(spark, tables_dir, "paper_responses"), out, ck)
 
 
 def stream_fetch_outcomes(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Each download task's outcome after streaming the fetch log (late and repeated rows included)."""
     out, ck = _dirs(spark, "fetch_outcomes", work)
     return fetch_outcomes.run_fetch_outcomes(spark, stream_table(spark, tables_dir, "fetch_attempts"), out, ck)
 
 
 def stream_tei_to_text(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Text of every TEI file after streaming the files, each path once."""
     out, ck = _dirs(spark, "tei_text", work)
     return tei_text.run_tei_text(spark, stream_table(spark, tables_dir, "tei_files"), out, ck)
