@@ -212,3 +212,14 @@ def test_row_numbers_on_sampled_shuffled_input(spark):
         F.count(F.lit(1)).alias("n"), F.count_distinct("r").alias("d"), F.min("r").alias("lo"), F.max("r").alias("hi"),
     ).first()
     assert (got["n"], got["d"], got["lo"], got["hi"]) == (200000, 200000, 1, 200000)
+
+
+def test_stray_fallback_keeps_only_uncovered_text(spark):
+    items = [
+        ("a.xml", TEI_DOC),
+        ("b.xml", b"<TEI><text><body><div>loose <p>para</p> tail<div>inner</div></div></body></text></TEI>"),
+    ]
+    ex = tei.extract(docs(spark, items), fallback="stray")
+    texts = {r["path"]: r["text"] for r in tei.document_text(ex).collect()}
+    assert texts["a.xml"].split("\n\n") == ["We survey.", "Intro", "Seen before.", "On deep nets."]
+    assert texts["b.xml"].split("\n\n") == ["para", "loose tail", "inner"]
