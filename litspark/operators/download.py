@@ -254,10 +254,10 @@ def stored_documents(outcomes: DataFrame, attempts: DataFrame) -> DataFrame:
 def download_report(manifest: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Counts of one download run: rows in and dropped, tasks, outcomes and small PDFs."""
     m = require_manifest_columns(manifest)
-    rows = m.agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(F.col("paperId").isNull() | F.col("open_access_pdf_url").isNull()).alias("rows_dropped"),
-    )
+    rows_in = m.select(F.count(F.lit(1))).scalar()
+    rows_dropped = m.select(
+        F.count_if(F.col("paperId").isNull() | F.col("open_access_pdf_url").isNull())
+    ).scalar()
     o = outcomes.agg(
         F.count_if(F.col("file_name").isNotNull()).alias("tasks"),
         F.count_if(F.col("outcome") == "skipped").alias("skipped"),
@@ -266,10 +266,10 @@ def download_report(manifest: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.count_if((F.col("outcome") == "failed") & F.col("file_name").isNotNull()).alias("failed_fetch"),
         F.count_if(F.coalesce(F.col("small_pdf"), F.lit(False))).alias("small_pdfs"),
     )
-    one = F.lit(1)
-    return rows.withColumn("_k", one).join(o.withColumn("_k", one), "_k").select(
-        "rows_in",
-        "rows_dropped",
+    # The manifest counts join the single outcome row as scalar subqueries.
+    return o.select(
+        rows_in.alias("rows_in"),
+        rows_dropped.alias("rows_dropped"),
         "tasks",
         "skipped",
         "stored",

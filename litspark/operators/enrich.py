@@ -362,26 +362,20 @@ def enrichment_stats(
         F.count_distinct(F.when(non_blank(F.col("paperId")).isNotNull(), F.col("paperId"))).alias("paper_ids_unique"),
         F.count_if(F.coalesce(F.col("_m"), F.lit(False))).alias("rows_matched"),
     )
-    out = dataset.agg(F.count(F.lit(1)).alias("records_out"))
+    records_out = dataset.select(F.count(F.lit(1))).scalar()
     matched = latest.join(candidates.select("paperId").distinct(), "paperId", "left_semi")
-    authors = _slot_keys(matched).agg(F.count_distinct("author_id").alias("authors_unique"))
+    authors_unique = _slot_keys(matched).select(F.count_distinct("author_id")).scalar()
     wmap = F.create_map(*[x for k, w in weights.items() for x in (F.lit(k), F.lit(float(w)))])
-    # Three single-row aggregates side by side; each join pairs one row with one row.
-    one = F.lit(1)
-    return (
-        rows.withColumn("_k", one)
-        .join(out.withColumn("_k", one), "_k")
-        .join(authors.withColumn("_k", one), "_k")
-        .select(
-            "records_in",
-            "records_out",
-            "paper_ids_requested",
-            "paper_ids_unique",
-            "rows_matched",
-            "authors_unique",
-            wmap.alias("weights"),
-            F.lit(as_of).cast("timestamp").alias("as_of"),
-        )
+    # The other counts come from other tables as scalar subqueries of this single row.
+    return rows.select(
+        "records_in",
+        records_out.alias("records_out"),
+        "paper_ids_requested",
+        "paper_ids_unique",
+        "rows_matched",
+        authors_unique.alias("authors_unique"),
+        wmap.alias("weights"),
+        F.lit(as_of).cast("timestamp").alias("as_of"),
     )
 
 

@@ -237,3 +237,22 @@ def test_review_sheet_text(spark, tables):
     got = {r["_prov_csv_row"]: (r["mean_author_hindex"], r["is_open_access"], r["year"], r["citation_count"])
            for r in select.review_sheet(spark, tables).collect()}
     assert got == want
+
+
+def test_enrichment_stats(spark, tables):
+    cands = bf.candidate_table(tables)
+    papers = bf.latest_papers(tables)
+    ids = [c["paperId"] for c in cands if c["paperId"] is not None and c["paperId"].strip()]
+    matched = {c["paperId"] for c in cands if c["paperId"] in papers}
+    authors = set()
+    for pid in matched:
+        rec = papers[pid][1]
+        for a in rec.get("authors") if isinstance(rec.get("authors"), list) else []:
+            k = bf.slot_key(a)
+            if k is not None:
+                authors.add(k)
+    r = select.enrichment_stats(spark, tables).first()
+    assert (r["records_in"], r["records_out"], r["paper_ids_requested"], r["paper_ids_unique"], r["rows_matched"], r["authors_unique"]) == (
+        len(cands), len(cands), len(ids), len(set(ids)), sum(c["paperId"] in papers for c in cands), len(authors))
+    assert r["weights"] == {"pages_minus_refs": 0.30, "references_count": 0.25, "recency_delay_years": 0.20,
+                            "cites_per_day": 0.15, "mean_author_hindex": 0.10}
