@@ -56,7 +56,8 @@ def parse_year(col) -> Column:
 def lenient_year(col) -> Column:
     """Year from text that may be written as a float ('2013.0' gives 2013, truncating); junk gives NULL."""
     d = strip_ws(col).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) < 1e9), F.floor(d).cast("int") + F.when(d < 0, F.when(F.floor(d) != d, 1).otherwise(0)).otherwise(0))
+    truncated = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
+    return F.when(~F.isnan(d) & (F.abs(d) < 1e9), truncated.cast("int"))
 
 
 def canonical_list(col) -> Column:
