@@ -161,6 +161,11 @@ def _slot_keys(latest: DataFrame) -> DataFrame:
     )
 
 
+def author_key_slots(latest: DataFrame) -> DataFrame:
+    """(paperId, pos, author_id) of every author slot with a key in the current records."""
+    return _slot_keys(latest)
+
+
 def author_slots(latest: DataFrame, authors: DataFrame) -> DataFrame:
     """Each author slot of each current record with its author's h-index; order and repeats kept.
 
