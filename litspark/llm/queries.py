@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litspark.llm import decontamination, jaccard, language
+from litspark.llm import decontamination, jaccard, language, packing
 from litspark.session import read_table
 
 #: The public vocabulary with word ends, in the folder that TOKENIZER_DIR names.
@@ -58,3 +58,9 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the size of its shingle set and the smallest document of its group of near copies."""
     return jaccard.near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per piece of a document: its place in the training sequences of 4096 tokens."""
+    with open(_vocabulary(), encoding="utf-8") as f:
+        return packing.pack(read_table(spark, tables_dir, "documents"), f.read())
