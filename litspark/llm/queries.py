@@ -11,12 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litspark.llm import decontamination, jaccard, language, packing
-from litspark.session import read_table
+from litspark.llm import decontamination, jaccard, language, packing, url_filter, warc
+from litspark.session import read_table, work_dir
 
 #: The public vocabulary with word ends, in the folder that TOKENIZER_DIR names.
 WORD_VOCABULARY = "word_bpe_49k.json"
 
+#: Verdicts on addresses by host and start of the path; the longest rule that fits counts.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
 
 def _vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
@@ -64,3 +67,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per piece of a document: its place in the training sequences of 4096 tokens."""
     with open(_vocabulary(), encoding="utf-8") as f:
         return packing.pack(read_table(spark, tables_dir, "documents"), f.read())
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: its record in a web archive that is written and read back."""
+    folder = work_dir(spark, "warc-archive")
+    warc.write_archive(read_table(spark, tables_dir, "pages"), folder)
+    return warc.read_index(spark, folder)
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: host and path of its address, the rule that fits, and whether it is allowed."""
+    return url_filter.judge(read_table(spark, tables_dir, "pages"), URL_RULES)
