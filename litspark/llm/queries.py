@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litspark.llm import decontamination, jaccard, language, packing, url_filter, warc
+from litspark.llm import decontamination, jaccard, language, main_text, packing, url_filter, warc
 from litspark.session import read_table, work_dir
 
 #: The public vocabulary with word ends, in the folder that TOKENIZER_DIR names.
@@ -79,3 +79,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page: host and path of its address, the rule that fits, and whether it is allowed."""
     return url_filter.judge(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: the main text of its html and the number of its characters."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", main_text.extract(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
