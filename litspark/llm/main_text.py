@@ -2,7 +2,7 @@
 
 Markup is stripped so that every block element gives a line.  Sums of text length over a
 window of lines surge where the article begins and dive where it ends; the lines between
-are kept.  Elements that are furniture by their name, role or class count as empty lines.
+are kept.  Elements that are furniture by their name, role or class count as an empty line.
 """
 
 from __future__ import annotations
@@ -98,7 +98,7 @@ def _parse(page: str) -> tuple[list[tuple[str, object]], list[_Element]]:
 
 
 def _lines(parts: list[tuple[str, object]], elements: list[_Element]) -> list[tuple[str, bool]]:
-    """Each block's text and whether it stands in an article element; furniture gives WINDOW empty lines."""
+    """Each block's text and whether it stands in an article element; furniture gives an empty line."""
     holders = {e.first for e in elements if e.name in ARTICLE and not _is_furniture(e, True)}
     lines, line, ends, k = [], [], [], 0
 
@@ -119,7 +119,7 @@ def _lines(parts: list[tuple[str, object]], elements: list[_Element]) -> list[tu
                 ends.pop()
         elif value.last is not None and _is_furniture(value, bool(ends)) and not any(value.first < a < value.last for a in holders):
             end_line()
-            lines += [("", bool(ends))] * WINDOW
+            lines.append(("", bool(ends)))
             k = value.last
         elif value.name == "br":
             line.append(" ")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litspark.llm import decontamination, jaccard, language, main_text, packing, url_filter, warc
+from litspark.llm import decontamination, jaccard, language, main_text, neighbours, packing, url_filter, warc
 from litspark.session import read_table, work_dir
 
 #: The public vocabulary with word ends, in the folder that TOKENIZER_DIR names.
@@ -85,3 +85,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page: the main text of its html and the number of its characters."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", main_text.extract(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: its links at a cosine of 0.95 or more, its group, and whether it is the one to keep."""
+    return neighbours.near_duplicates(read_table(spark, tables_dir, "embeddings"))
