@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litspark.llm import decontamination, jaccard, language, main_text, neighbours, packing, url_filter, warc
+from litspark.llm import decontamination, jaccard, language, main_text, neighbours, packing, personal_data, url_filter, warc
+from litspark.llm.storage import stored
 from litspark.session import read_table, work_dir
 
 #: The public vocabulary with word ends, in the folder that TOKENIZER_DIR names.
@@ -90,3 +91,21 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vector: its links at a cosine of 0.95 or more, its group, and whether it is the one to keep."""
     return neighbours.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many pieces of personal data of each kind it has, and where."""
+    text = F.col("text")
+    rows = read_table(spark, tables_dir, "documents").select(
+        "doc_id", personal_data.base_spans(text).alias("base"), personal_data.candidates(text).alias("candidates")
+    )
+    rows = stored(rows, "personal-data")
+    classifier = personal_data.fit(rows.select(F.explode("candidates.votes").alias("votes")))
+    secrets = personal_data.accepted(F.col("candidates"), F.col("base"), classifier)
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return rows.select(
+        "doc_id",
+        *(F.size(f"base.{kind}").cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS),
+        F.sha2(joined(personal_data.labelled(F.col("base"))), 256).alias("base_sha256"),
+        joined(personal_data.labelled(F.col("base"), secrets)).alias("spans"),
+    )
