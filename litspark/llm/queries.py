@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litspark.llm import decontamination, jaccard, language, main_text, neighbours, packing, personal_data, url_filter, warc
+from litspark.llm import decontamination, jaccard, language, licences, main_text, neighbours, packing, personal_data, url_filter, warc
 from litspark.llm.storage import stored
 from litspark.session import read_table, work_dir
 
@@ -22,7 +22,8 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
-def _vocabulary() -> str:
+def vocabulary_path() -> str:
+    """Where the public vocabulary lies."""
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
 
 
@@ -33,7 +34,7 @@ def _held_out() -> Column:
 
 def language_model(spark: SparkSession, tables_dir: str) -> language.LanguageModel:
     """Languages learned from the labelled documents that are not held out."""
-    return language.fit(read_table(spark, tables_dir, "documents").where(~_held_out()), _vocabulary())
+    return language.fit(read_table(spark, tables_dir, "documents").where(~_held_out()), vocabulary_path())
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per piece of a document: its place in the training sequences of 4096 tokens."""
-    with open(_vocabulary(), encoding="utf-8") as f:
+    with open(vocabulary_path(), encoding="utf-8") as f:
         return packing.pack(read_table(spark, tables_dir, "documents"), f.read())
 
 
@@ -109,3 +110,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(joined(personal_data.labelled(F.col("base"))), 256).alias("base_sha256"),
         joined(personal_data.labelled(F.col("base"), secrets)).alias("spans"),
     )
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the licences it states and the known sentences that state them."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", licences.scan(F.col("text")).alias("found"))
+    return documents.select("doc_id", "found.licences", "found.sentences")
