@@ -202,7 +202,10 @@ def author_hindex(slots: DataFrame) -> DataFrame:
 
 
 def reference_years(responses: DataFrame) -> DataFrame:
-    """Cited-year edges of each paper's current reference lookup, JSON integers only."""
+    """Cited-year edges of each paper's current reference lookup, JSON integers only.
+
+    A number too large for a year column is no year.
+    """
     v = parse_object(F.col("body"))
     ok = responses.where(F.col("http_status") == 200).select("paper_id", "seq", v.alias("_v")).where(
         F.col("_v").isNotNull()
@@ -217,7 +220,7 @@ def reference_years(responses: DataFrame) -> DataFrame:
         cited_type.isNotNull() & (cited_type != "VOID"), json_int(F.col("item"), "$.citedPaper.year")
     ).otherwise(json_int(F.col("item"), "$.year"))
     return edges.select(
-        "paper_id", F.col("pos").cast("int").alias("pos"), cited.cast("int").alias("cited_year")
+        "paper_id", F.col("pos").cast("int").alias("pos"), cited.try_cast("int").alias("cited_year")
     ).where(F.col("cited_year").isNotNull())
 
 

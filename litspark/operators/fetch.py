@@ -13,6 +13,7 @@ and waits go through an injectable ``sleep``.
 
 from __future__ import annotations
 
+import itertools
 import json
 import time
 from collections.abc import Callable, Iterator
@@ -104,14 +105,14 @@ def harvest_search(
     specs: DataFrame,
     transport_factory: TransportFactory,
     partitions: int | None = None,
-    max_pages: int = 100000,
     policy: RetryPolicy = SEARCH_RETRY,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
     """Run every search spec, following continuation tokens until none is returned.
 
     One row per page in the archive layout; a final non-200 response is kept as an
-    error page and ends that spec.  A token chain is sequential, so specs run in
+    error page and ends that spec, and so is a page that returns a token seen before,
+    which would never end (status null).  A token chain is sequential, so specs run in
     parallel and a large search is split into several specs (e.g. by year).
     """
     cols = ["spec_id", "mode", "endpoint", "query", "year", "fieldsOfStudy", "publicationTypes", "fields", "limit", "headers"]
@@ -125,8 +126,8 @@ def harvest_search(
                 params = {k: s[k] for k in ("query", "year", "fieldsOfStudy", "fields", "limit") if s[k] is not None}
                 if s["publicationTypes"] is not None:
                     params["publicationTypes"] = s["publicationTypes"]
-                token = None
-                for page_no in range(max_pages):
+                token, seen = None, set()
+                for page_no in itertools.count():
                     p = dict(params, **({"token": token} if token else {}))
                     headers = dict(s["headers"]) if s["headers"] is not None else {}
                     resp, _ = call_with_retries(transport, Request(s["endpoint"], p, headers=headers), policy, sleep)
@@ -140,6 +141,10 @@ def harvest_search(
                         token = None
                     if not token:
                         break
+                    if token in seen:
+                        out.append((s["spec_id"], s["mode"], page_no + 1, None, _now(), json.dumps({"error": f"repeated token {token}"})))
+                        break
+                    seen.add(token)
             yield pd.DataFrame(out, columns=["spec_id", "mode", "page_no", "http_status", "fetched_at", "body"])
 
     return specs.select(*cols).repartition(n, "spec_id").mapInPandas(run, PAGES_SCHEMA)

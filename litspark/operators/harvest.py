@@ -28,7 +28,7 @@ PAGE_SCHEMA = f"total bigint, token string, data array<struct<{HIT_SCHEMA}>>"
 PRECISE_FIRST = {"PRECISE": 1, "BROAD": 2}
 BROAD_FIRST = {"BROAD": 1, "PRECISE": 2}
 
-_OBJECT_START = r"^[ \t\n\r]*\{"
+_OBJECT_START, _OBJECT_END = r"^[ \t\n\r]*\{", r"\}[ \t\n\r]*$"
 
 
 def _rank(col: Column, ranks: dict[str, int]) -> Column:
@@ -39,8 +39,12 @@ def _rank(col: Column, ranks: dict[str, int]) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text is a well-formed JSON object."""
-    return body.rlike(_OBJECT_START) & F.try_parse_json(body).isNotNull()
+    """True when the text is a well-formed JSON object.
+
+    Texts too large for a VARIANT, and objects that repeat a key, are told by the JSON reader.
+    """
+    whole = body.rlike(_OBJECT_END) & F.get_json_object(body, "$").isNotNull()
+    return body.rlike(_OBJECT_START) & (F.try_parse_json(body).isNotNull() | whole)
 
 
 def unique_pages(pages: DataFrame) -> DataFrame:
@@ -222,8 +226,11 @@ def resume_harvest_runs(pages: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def harvest_ledger(pages: DataFrame, specs: DataFrame) -> DataFrame:
-    """One summary row per run: spec, pages, how it ended and how many hits it returned."""
-    st = _run_states(pages)
+    """One summary row per run: spec, pages, how it ended and how many hits it returned.
+
+    Of a page captured again, only the latest capture counts, so a resumed run has no error left.
+    """
+    st = _run_states(unique_pages(pages))
     hits = _hit_pages(pages, specs).groupBy("run_id").agg(F.sum(F.size("data")).alias("_hits"))
     s = specs.select("spec_id", "mode", "query", F.col("year").alias("year_range"))
     return (

@@ -440,10 +440,9 @@ def _strip(s):
 
 
 def _name(title, pid):
-    t = (title or "").strip()
-    if t:
-        return "".join(ch if ch.isalnum() else "_" for ch in t) + ".pdf"
-    return pid + ".pdf"
+    """File name of a document: every character of the title that is no letter or digit becomes a low line."""
+    stem = _strip(title) if title is not None else ""
+    return (re.sub(r"[\W_]", "_", stem) or pid) + ".pdf"
 
 
 def download_documents(tables_dir):

@@ -4,70 +4,60 @@ import json
 
 from litspark.operators import download, fetch
 
-URL = "http://example.com/doc.pdf"
+HOST = "https://library.example.net/files/"
 
+# What each client answers for each file: statuses in the order of its requests; 200 brings a document.
+ANSWERS = {
+    "atlas": {"primary": [200]},
+    "birds": {"primary": [500, 429, 200]},
+    "coast": {"primary": [500] * 4, "http2": [403], "browser": [200]},
+    "dunes": {"primary": [500] * 4, "http2": [403], "browser": [None]},
+}
 
-def manifest(spark):
-    return spark.createDataFrame([(0, "paper-1", URL, None)], "row_idx long, paperId string, open_access_pdf_url string, title string")
 
+def client(strategy):
+    """A client that plays back ANSWERS and fails the test on a request beyond them."""
 
-def no_stored(spark):
-    return spark.createDataFrame([], "file_name string, paper_id string, size long, stored_at timestamp")
-
-
-def run_download(spark, transports):
-    tasks = download.clean_manifest(manifest(spark))
-    log = fetch.fetch_documents(tasks, transports, sleep=lambda s: None).cache()
-    out = download.download_outcomes(manifest(spark), log, no_stored(spark)).collect()
-    return log.orderBy("requested_at", "strategy", "attempt").collect(), out[0]
-
-
-def test_recovers_after_a_503(spark):
-    def primary():
-        calls = {"n": 0}
+    def connect():
+        left = {name: list(a.get(strategy, [])) for name, a in ANSWERS.items()}
 
         def send(req):
-            calls["n"] += 1
-            if calls["n"] == 1:
-                return fetch.Response(503, b"<html>busy</html>", {"Content-Type": "text/html"})
-            return fetch.Response(200, b"%PDF-1.5\ndata", {"Content-Type": "application/pdf"})
+            status = left[req.url.removeprefix(HOST)].pop(0)
+            if status is None:
+                return fetch.Response(None, None, {}, "connection closed")
+            body = b"%PDF-1.4 " + b"." * 2000 if status == 200 else b"try later"
+            return fetch.Response(status, body, {})
 
         return send
 
-    log, out = run_download(spark, {"primary": primary})
-    assert [(r["strategy"], r["attempt"], r["status_code"]) for r in log] == [("primary", 1, 503), ("primary", 2, 200)]
-    assert (out["outcome"], out["strategy"], out["attempt"], out["attempts"], out["file_name"]) == ("stored", "primary", 2, 2, "paper-1.pdf")
-
+    return connect
 
-def test_falls_back_to_the_second_client(spark):
-    def primary():
-        return lambda req: fetch.Response(503, b"<html>busy</html>", {"Content-Type": "text/html"})
 
-    def http2():
-        return lambda req: fetch.Response(200, b"%PDF-1.7 test pdf", {"Content-Type": "application/pdf"})
-
-    def browser():
-        def send(req):
-            raise AssertionError("the browser must not be used")
-
-        return send
+def test_mixed_outcomes_of_one_host(spark):
+    rows = [(i, name, HOST + name, f"The {name}") for i, name in enumerate(ANSWERS)]
+    manifest = spark.createDataFrame(rows, "row_idx long, paperId string, open_access_pdf_url string, title string")
+    stored = spark.createDataFrame([], "file_name string, paper_id string, size long, stored_at timestamp")
+    clients = {s: client(s) for s in ("primary", "http2", "browser")}
+    log = fetch.fetch_documents(download.clean_manifest(manifest).coalesce(1), clients, sleep=lambda s: None).cache()
+    got = {r["paperId"]: r for r in download.download_outcomes(manifest, log, stored).collect()}
+    assert {k: (r["outcome"], r["strategy"], r["attempts"]) for k, r in got.items()} == {
+        "atlas": ("stored", "primary", 1),
+        "birds": ("stored", "primary", 3),
+        "coast": ("stored", "browser", 6),
+        "dunes": ("failed", None, 6),
+    }
+    assert got["atlas"]["file_name"] == "The_atlas.pdf" and HOST + "dunes" in got["dunes"]["reason"]
 
-    log, out = run_download(spark, {"primary": primary, "http2": http2, "browser": browser})
-    assert [r["strategy"] for r in log] == ["primary"] * 4 + ["http2"]
-    assert (out["outcome"], out["strategy"], out["file_name"], out["small_pdf"]) == ("stored", "http2", "paper-1.pdf", True)
 
-
-def test_all_strategies_fail(spark):
-    def primary():
-        return lambda req: fetch.Response(503, b"<html>busy</html>", {"Content-Type": "text/html"})
-
-    def empty():
-        return lambda req: fetch.Response(None, None, {}, "no content")
-
-    log, out = run_download(spark, {"primary": primary, "http2": empty, "browser": empty})
-    assert len([r for r in log if r["strategy"] == "primary"]) == 4
-    assert out["outcome"] == "failed"
-    assert out["reason"] == f"download failed (all retries) for {URL}"
+def test_a_repeated_token_ends_the_search(spark):
+    specs = spark.createDataFrame(
+        [(1, "BROAD", "http://s/x", "q", "2020-2021", "CS", None, "paperId", 2, {})],
+        "spec_id long, mode string, endpoint string, query string, year string, fieldsOfStudy string, "
+        "publicationTypes string, fields string, limit int, headers map<string,string>",
+    )
+    endless = lambda: lambda req: fetch.Response(200, b'{"token": "same", "data": []}')
+    pages = fetch.harvest_search(specs, endless, sleep=lambda s: None).orderBy("page_no").collect()
+    assert [p["http_status"] for p in pages] == [200, 200, None] and "repeated token" in pages[-1]["body"]
 
 
 def test_harvest_follows_tokens_and_keeps_the_error_page(spark):
