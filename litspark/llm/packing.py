@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from litspark.llm.storage import stored
 
 #: Encoded words kept by each Python worker.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_200_000
 
 #: Texts are encoded in runs of about this many characters.
 RUN_CHARACTERS = 4 << 20
@@ -55,11 +55,20 @@ def cut(tokens: int, capacity: int) -> list[int]:
     return pieces
 
 
+def _stem(word: str) -> str:
+    """An ASCII word in small letters without a comma or full stop at its end; any other word as it is."""
+    if word.isascii():
+        if word[-1] in ",." and word[:-1].isalpha():
+            return word[:-1].lower()
+        return word.lower() if word.isalpha() else word
+    return word
+
+
 class Encoder:
     """Token ids of whole texts, from the ids of their words between white space.
 
-    Only for tokenizers that never join characters across white space.  Each worker
-    keeps the words it has met, so a word is encoded once in a long while.
+    Only for tokenizers that ignore case and never join letters with what follows them.
+    Each worker keeps the words it has met, so a word is encoded once in a long while.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -75,11 +84,14 @@ class Encoder:
         if len(self.known) > KEPT_WORDS:
             self.known = {}
         known = self.known
-        new = list({w for words in split for w in words if w not in known})
-        for k in range(0, len(new), 10_000):
-            some = new[k : k + 10_000]
-            for w, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[w] = np.array(e.ids, "<u4").tobytes()
+        new = {w: _stem(w) for words in split for w in words if w not in known}
+        stems = list({s for s in new.values() if s not in known} | {x for x in ",." if x not in known})
+        for k in range(0, len(stems), 10_000):
+            some = stems[k : k + 10_000]
+            for s, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                known[s] = np.array(e.ids, "<u4").tobytes()
+        for w, s in new.items():
+            known[w] = known[s] + known[w[-1]] if len(s) < len(w) else known[s]
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
