@@ -6,7 +6,7 @@ The sets are those of each document's word shingles.  The join goes from coarse
 2. A document can only have a near copy if many of its smallest shingle hashes occur in
    other documents; the rest of the collection needs no comparison.
 3. Pivot documents divide the shingles into Voronoi regions: a shingle belongs to the
-   pivot first in a fixed random order among the documents that hold it.  A document
+   first pivot, in a fixed order, among the documents that hold it.  A document
    lies in the region of the pivot that owns most of it, and near a boundary also in
    every further region that a document within the distance limit could share with it.
 4. Regions of too many documents are divided again, so that every pair still meets.
@@ -17,15 +17,17 @@ The sets are those of each document's word shingles.  The join goes from coarse
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litspark.llm.components import connected_components
-from litspark.llm.storage import stored
+from litspark.llm.storage import stored, with_keys
 from litspark.llm.words import NOT_SPACE, mixed, shingle_sets, word_chunks
 from litspark.session import shuffle_partitions
 
@@ -46,8 +48,17 @@ def _summary(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("n", pa.int64()), ("digest", pa.binary())]))
 
 
-def _sets(texts: pa.Array) -> pa.Array:
-    return pa.array([s.tobytes() for _, words in word_chunks(texts, NOT_SPACE) for s in shingle_sets(words)], pa.binary())
+_BATCHES = pa.schema([("batch", pa.int64()), ("ids", pa.list_(pa.int64())), ("sets", pa.list_(pa.binary()))])
+
+
+def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle sets of a run of documents in one row, which has a name of its own."""
+    name = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for rows, words in word_chunks(batch.column(1), NOT_SPACE):
+            row = {"batch": name, "ids": batch.column(0)[rows].to_pylist(), "sets": [s.tobytes() for s in shingle_sets(words)]}
+            yield pa.RecordBatch.from_pylist([row], _BATCHES)
+            name += 1
 
 
 def _needed(n: int, percent: int) -> int:
@@ -122,9 +133,13 @@ def _screen(table: pa.Table) -> pa.Table:
     return pa.table({"doc": np.concatenate([*ids, doc]), "n": np.concatenate([*counts, n])})
 
 
-def _ranks(ids: np.ndarray) -> np.ndarray:
-    """The fixed random order of pivots; a one-to-one function of the identifier."""
-    return mixed(ids.astype(np.uint64) * np.uint64(0x9FB21C651E98DF25))
+def _ranks(ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The fixed order of pivots: the largest sets first, at random among equals.
+
+    So smaller documents that share passages with a large one don't divide it.
+    """
+    small = np.uint64(2**24) - np.minimum(sizes, 2**24 - 1).astype(np.uint64)
+    return (small << np.uint64(39)) | (mixed(ids.astype(np.uint64) * np.uint64(0x9FB21C651E98DF25)) >> np.uint64(25))
 
 
 _OWNERS = pa.schema([("bucket", pa.int32()), ("c0", pa.binary()), ("c1", pa.binary()), ("c2", pa.binary()), ("batch", pa.int64())])
@@ -138,12 +153,14 @@ def _owner_messages(n_buckets: int):
             for name, ids, sets in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 sizes = np.array([len(s) // 8 for s in sets])
                 keys = np.frombuffer(b"".join(sets), np.uint64)
-                ranks = np.repeat(_ranks(np.array(ids)), sizes)
+                ranks = np.repeat(_ranks(np.array(ids), sizes), sizes)
                 order = np.lexsort((ranks, keys))
                 keys, ranks = keys[order], ranks[order]
                 first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
                 many = (np.diff(np.r_[first, len(keys)]) > 1).astype(np.uint8)
-                keys, ranks = keys[first], ranks[first]
+                # Hashes of one document stand together, as equal ranks in a row take little room.
+                by_rank = np.argsort(ranks[first], kind="stable")
+                keys, ranks, many = keys[first][by_rank], ranks[first][by_rank], many[by_rank]
                 out = list(_messages((keys % np.uint64(n_buckets)).astype(np.int32), [keys, ranks, many], batch=name))
                 yield pa.RecordBatch.from_pylist(out, _OWNERS)
 
@@ -160,16 +177,22 @@ def _owners(table: pa.Table) -> pa.Table:
     best = np.full(len(counts), np.iinfo(np.uint64).max, np.uint64)
     np.minimum.at(best, at, ranks)
     shared = (counts[at] > 1) | (np.bincount(at, weights=many)[at] > 0)
-    cuts, owner = np.cumsum(sizes)[:-1], best[at]
-    out = [(r["batch"], k[s].tobytes(), o[s].tobytes()) for r, k, o, s in zip(rows, *(np.split(x, cuts) for x in (keys, owner, shared)))]
+    cuts, owner, out = np.cumsum(sizes)[:-1], best[at], []
+    for r, k, o, s in zip(rows, *(np.split(x, cuts) for x in (keys, owner, shared))):
+        order = np.argsort(o[s], kind="stable")
+        out.append((r["batch"], k[s][order].tobytes(), o[s][order].tobytes()))
     return pa.table({"batch": pa.array([x[0] for x in out], pa.int64()), "c0": pa.array([x[1] for x in out], pa.binary()), "c1": pa.array([x[2] for x in out], pa.binary())})
 
 
 def _regions_of(percent: int):
-    """The regions of each document: from the first pivot on, until what is left can't hold a near copy's share."""
+    """The regions of each document, without its lightest ones, which hold less than half of a near copy's share.
+
+    Two near copies leave out less than they share, so at least one region has them both.
+    ``size`` is the document's size class; sizes of near copies are in the same class or in adjoining ones.
+    """
 
     def run(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        docs, regions = [], []
+        docs, regions, sizes = [], [], []
         keys = np.frombuffer(b"".join(answers["c0"].to_pylist()), np.uint64)
         owners = np.frombuffer(b"".join(answers["c1"].to_pylist()), np.uint64)
         order = np.argsort(keys)
@@ -181,11 +204,14 @@ def _regions_of(percent: int):
                 at = at[at < len(keys)] if len(keys) else at[:0]
                 at = at[keys[at] == s[: len(at)]]
                 region, weight = np.unique(owners[at], return_counts=True)
-                left = len(at) - np.r_[0, np.cumsum(weight)][:-1]
-                region = region[left >= _needed(len(s), percent)]
+                if len(at) < _needed(len(s), percent):
+                    continue
+                lightest = np.argsort(weight, kind="stable")
+                region = region[lightest][200 * np.cumsum(weight[lightest]) >= percent * len(s)]
                 docs += [i] * len(region)
                 regions += region.astype(np.int64).tolist()
-        return pa.table({"doc": pa.array(docs, pa.int64()), "region": pa.array(regions, pa.int64())})
+                sizes += [math.floor(math.log(len(s)) / math.log(100 / percent) + 1e-9)] * len(region)
+        return pa.table({"doc": pa.array(docs, pa.int64()), "region": pa.array(regions, pa.int64()), "size": pa.array(sizes, pa.int32())})
 
     return run
 
@@ -235,34 +261,29 @@ def _candidates(documents: DataFrame, percent: int) -> DataFrame:
     return counts.groupBy("doc").agg(F.sum("n").alias("n")).where("n >= 0").select("doc")
 
 
-def _regions(sets: DataFrame, percent: int) -> DataFrame:
-    """(doc, region) for the sets (doc, shingles), in batches of sets."""
-    n = 4 * shuffle_partitions(sets.sparkSession)
-    batches = stored(
-        sets.withColumn("part", F.spark_partition_id())
-        .withColumn("batch", F.xxhash64("part", F.floor(F.monotonically_increasing_id() % (1 << 33) / 200)))
-        .groupBy("batch")
-        .agg(F.collect_list(F.struct("doc", "shingles")).alias("x"))
-        .select("batch", F.col("x.doc").alias("ids"), F.col("x.shingles").alias("sets")),
-        "jaccard-batches",
-    )
+def _regions(batches: DataFrame, percent: int) -> DataFrame:
+    """(doc, region, size) for batches of sets."""
+    n = 4 * shuffle_partitions(batches.sparkSession)
     messages = batches.mapInArrow(_owner_messages(n), "bucket int, c0 binary, c1 binary, c2 binary, batch bigint")
     answers = messages.groupBy("bucket").applyInArrow(_owners, "batch bigint, c0 binary, c1 binary")
-    return batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(_regions_of(percent), "doc bigint, region bigint")
+    return batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(_regions_of(percent), "doc bigint, region bigint, size int")
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
+def _links(batches: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of documents that hold all groups of near copies together."""
-    regions = stored(_regions(sets, percent), "jaccard-regions")
-    sizes = regions.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / REGION_DOCUMENTS)
-    own = F.pmod(F.xxhash64("doc"), blocks)
+    regions = _regions(batches, percent)
+    # A document meets its own size class and, one class up, the larger documents.
+    regions = stored(regions.select("doc", "region", "size", F.explode(F.array("size", F.col("size") + 1)).alias("class")), "jaccard-regions")
+    parts = regions.groupBy("region", "class").agg(F.count("*").alias("n"), F.max(F.col("size") == F.col("class")).alias("own"))
+    parts = stored(parts.where("n > 1 and own").select("region", "class", F.ceil(F.col("n") / REGION_DOCUMENTS).alias("blocks")), "jaccard-parts")
+    own = F.pmod(F.xxhash64("doc"), "blocks")
     placed = (
-        regions.join(stored(sizes, "jaccard-sizes"), "region")
-        .select("doc", "region", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
-        .select("doc", "region", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        regions.join(parts, ["region", "class"])
+        .select("doc", "region", "class", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+        .select("doc", "region", "class", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
-    return placed.join(sets, "doc").groupBy("region", "i", "j").applyInArrow(_region_links(percent), "a bigint, b bigint")
+    sets = batches.select(F.explode(F.arrays_zip("ids", "sets")).alias("x")).select(F.col("x.ids").alias("doc"), F.col("x.sets").alias("shingles"))
+    return placed.join(sets, "doc").groupBy("region", "class", "i", "j").applyInArrow(_region_links(percent), "a bigint, b bigint")
 
 
 def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -281,10 +302,9 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", p
     )
     wanted = _candidates(rows.where("doc is not null and text is not null"), percent)
     wanted = stored(wanted.join(classes.select(F.col("first").alias("doc")), "doc", "left_semi"), "jaccard-candidates")
-    sets = stored(
-        rows.join(wanted, "doc", "left_semi").dropDuplicates(["doc"]).select("doc", F.arrow_udf(_sets, "binary")("text").alias("shingles")), "jaccard-sets"
-    )
-    roots = connected_components(_links(sets, percent), "jaccard-components")
+    texts = with_keys(rows, wanted, "doc", "left_semi").select("doc", "text")
+    batches = stored(texts.mapInArrow(_set_batches, "batch bigint, ids array<bigint>, sets array<binary>"), "jaccard-sets")
+    roots = connected_components(_links(batches, percent), "jaccard-components")
     groups = stored(
         classes.join(roots, classes["first"] == roots["node"], "left").select("digest", F.coalesce("root", "first").alias("component_id")),
         "jaccard-groups",
