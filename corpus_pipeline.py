@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from litspark.llm import decontamination, jaccard, packing, personal_data
 from litspark.llm.queries import language_model, vocabulary_path
-from litspark.llm.storage import stored
+from litspark.llm.storage import stored, with_keys
 from litspark.session import read_table
 
 #: A language of a lower probability is not trusted.
@@ -37,7 +37,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep the first document of each group of near copies."""
     groups = jaccard.near_copies(docs)
     copies = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "pipeline-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return with_keys(docs, copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_test_sets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
