@@ -87,7 +87,7 @@ def _labelers(span: Column) -> list[Column]:
         F.rlike(value, F.lit("^(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})$")),
         F.rlike(before, F.lit(rf"\b(?:{'|'.join(GAZETTEER)})\b")),
         F.rlike(before, F.lit("[=:]\\s*[\"']?$")),
-        (F.char_length(value) >= 20) & (F.char_length(_digits(value)) >= 4),
+        (F.char_length(value) >= 20) & (F.char_length(_digits(value)) >= 4) & F.rlike(value, F.lit("[A-Za-z]")),
     ]
 
 
