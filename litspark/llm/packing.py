@@ -23,6 +23,9 @@ from litspark.llm.storage import stored
 #: Encoded words kept by each Python worker.
 KEPT_WORDS = 1_200_000
 
+#: Words of letters that the tokenizer gets as one text.
+JOINED_WORDS = 500
+
 #: Texts are encoded in runs of about this many characters.
 RUN_CHARACTERS = 4 << 20
 
@@ -32,7 +35,8 @@ SLACK = 0.02
 #: Pieces are not cut shorter than this part of the capacity.
 SHORTEST = 1 / 64
 
-_UNUSUAL_BLANKS = re.compile("[\x1c-\x1f]")
+#: White space to Python, but not to the tokenizer.
+_UNUSUAL_BLANKS = "\x1c\x1d\x1e\x1f"
 _BLANKS = re.compile("[^\\S\x1c-\x1f]+")
 
 PIECES = "key bigint, start bigint, length bigint, ids_crc32 bigint, tokens bigint, class int, part bigint, place bigint"
@@ -56,12 +60,10 @@ def cut(tokens: int, capacity: int) -> list[int]:
 
 
 def _stem(word: str) -> str:
-    """An ASCII word in small letters without a comma or full stop at its end; any other word as it is."""
-    if word.isascii():
-        if word[-1] in ",." and word[:-1].isalpha():
-            return word[:-1].lower()
-        return word.lower() if word.isalpha() else word
-    return word
+    """A word of letters without a comma or full stop at its end, in small letters if it is ASCII; any other word as it is."""
+    if word[-1] in ",." and word[:-1].isalpha():
+        word = word[:-1]
+    return word.lower() if word.isascii() and word.isalpha() else word
 
 
 class Encoder:
@@ -76,20 +78,37 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode words: those of letters many at a time, told apart by the pieces that end a word."""
+        single = [w for w in words if not w.isalpha()]
+        letters = [w for w in words if w.isalpha()]
+        for k in range(0, len(letters), JOINED_WORDS):
+            some = letters[k : k + JOINED_WORDS]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(some):
+                data = ids.tobytes()
+                self.known.update((w, data[a:b]) for w, a, b in zip(some, [0, *ends], ends))
+            else:
+                single += some
+        for k in range(0, len(single), 10_000):
+            some = single[k : k + 10_000]
+            for w, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[w] = np.array(e.ids, "<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed unsigned 32-bit values."""
-        split = [_BLANKS.split(t) if _UNUSUAL_BLANKS.search(t) else t.split() for t in texts]
+        split = [_BLANKS.split(t) if any(c in t for c in _UNUSUAL_BLANKS) else t.split() for t in texts]
         if len(self.known) > KEPT_WORDS:
             self.known = {}
         known = self.known
-        new = {w: _stem(w) for words in split for w in words if w not in known}
-        stems = list({s for s in new.values() if s not in known} | {x for x in ",." if x not in known})
-        for k in range(0, len(stems), 10_000):
-            some = stems[k : k + 10_000]
-            for s, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[s] = np.array(e.ids, "<u4").tobytes()
+        new = {w: _stem(w) if w else w for w in set().union(*split).difference(known)}
+        self._learn(list({*new.values(), ",", "."}.difference(known)))
         for w, s in new.items():
             known[w] = known[s] + known[w[-1]] if len(s) < len(w) else known[s]
         return [b"".join(map(known.__getitem__, words)) for words in split]
