@@ -22,6 +22,9 @@ from litspark.llm.storage import stored
 #: Neighbours in a list, and vectors compared in one block.
 NEIGHBOURS, BLOCK = 12, 1024
 
+#: Neighbour lists joined in one call, about.
+LISTS = 500
+
 #: Partitions of space for the first lists, vectors in a cell, and rounds of descent.
 TREES, CELL, ROUNDS = 4, 256, 2
 
@@ -66,25 +69,29 @@ def _cells(bits: int):
     return run
 
 
+def _top(vecs: np.ndarray, m: np.ndarray, least: float) -> list[tuple[np.ndarray, ...]]:
+    """(a, b, cosine): the nearest neighbours of each vector among all of them, if their cosine is ``least`` or more."""
+    vecs, first = np.unique(vecs, return_index=True)
+    m, k, out = m[first], min(NEIGHBOURS, len(vecs) - 1), []
+    for a in range(0, len(vecs) if k > 0 else 0, BLOCK):
+        cosine = m[a : a + BLOCK] @ m.T
+        cosine[np.arange(len(cosine)), np.arange(a, a + len(cosine))] = -2
+        near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
+        value = np.take_along_axis(cosine, near, 1)
+        i, j = np.nonzero(value >= least)
+        out.append((vecs[a + i], vecs[near[i, j]], value[i, j]))
+    return out
+
+
 def _nearest(least: float):
-    """The nearest neighbours of each vector among those of its group, if their cosine is ``least`` or more."""
+    """Nearest neighbours inside each run of rows with equal ``list`` and ``part``; many short lists come in one table."""
 
     def run(table: pa.Table) -> pa.Table:
-        vecs = table["vec"].to_numpy()
-        vecs, first = np.unique(vecs, return_index=True)
-        m = _matrix(table["unit"].take(pa.array(first)), len(table["unit"][0].as_py()))
-        out = []
-        for a in range(0, len(vecs), BLOCK):
-            cosine = m[a : a + BLOCK] @ m.T
-            cosine[np.arange(len(cosine)), np.arange(a, a + len(cosine))] = -2
-            k = min(NEIGHBOURS, len(vecs) - 1)
-            if k < 1:
-                break
-            near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-            value = np.take_along_axis(cosine, near, 1)
-            i, j = np.nonzero(value >= least)
-            out.append((vecs[a + i], vecs[near[i, j]], value[i, j]))
-        a, b, c = (np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        vecs, lists, parts = (table[c].to_numpy() for c in ("vec", "list", "part"))
+        m, order = _matrix(table["unit"], len(table["unit"][0].as_py())), np.lexsort((parts, lists))
+        new = (np.diff(lists[order]) != 0) | (np.diff(parts[order]) != 0)
+        found = [x for own in np.split(order, np.flatnonzero(new) + 1) for x in _top(vecs[own], m[own], least)]
+        a, b, c = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         return pa.table({"a": a, "b": b, "cosine": c})
 
     return run
@@ -112,15 +119,16 @@ def _neighbours(vectors: DataFrame, count: int, threshold: float) -> DataFrame:
     full = stored(cells.groupBy("size", "cell").agg(F.ceil(F.count("*") / (2 * CELL)).alias("parts")), "neighbour-cell-sizes")
     dealt = cells.join(full, ["size", "cell"]).withColumn("part", F.pmod(F.xxhash64("vec", "cell"), "parts"))
     least = 2 * threshold**2 - 1
-    first = dealt.join(vectors, "vec").groupBy("size", "cell", "part").applyInArrow(_nearest(least), _PAIRS)
+    first = dealt.withColumnRenamed("cell", "list").join(vectors, "vec").groupBy("size", "list", "part").applyInArrow(_nearest(least), _PAIRS)
     lists = stored(_best(first), "neighbour-lists")
     for _ in range(ROUNDS):
         both = lists.select("a", "b").union(lists.select(F.col("b").alias("a"), F.col("a").alias("b")))
         # The neighbours of a are joined with one another, and with a itself.
         members = both.union(lists.select("a", F.col("a").alias("b"))).distinct()
         many = stored(members.groupBy("a").agg(F.ceil(F.count("*") / (2 * CELL)).alias("parts")), "neighbour-degrees")
-        members = members.join(many, "a").select("a", F.col("b").alias("vec"), F.pmod(F.xxhash64("b"), "parts").alias("part"))
-        found = members.join(vectors, "vec").groupBy("a", "part").applyInArrow(_nearest(least), _PAIRS)
+        members = members.join(many, "a").select(F.col("a").alias("list"), F.col("b").alias("vec"), F.pmod(F.xxhash64("b"), "parts").alias("part"))
+        bucket = F.pmod(F.xxhash64("list", "part"), F.lit(count // LISTS + 1))
+        found = members.join(vectors, "vec").groupBy(F.octet_length("unit"), bucket).applyInArrow(_nearest(least), _PAIRS)
         lists = stored(_best(found.union(lists)), "neighbour-lists")
     return lists
 
