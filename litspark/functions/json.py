@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON white space before the opening brace of an object.
+# JSON white space around the braces of an object.
 _OBJECT_START = r"^[ \t\n\r]*\{"
+_OBJECT_END = r"\}[ \t\n\r]*$"
 # schema_of_variant names of the JSON scalar types.
 _INT, _STRING, _BOOL = "BIGINT", "STRING", "BOOLEAN"
 
@@ -21,10 +22,17 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def parse_object(text) -> Column:
-    """VARIANT of a JSON object, or NULL when the text is not a well-formed JSON object."""
+def parse_object(text, fields: str) -> Column:
+    """VARIANT of a JSON object, or NULL when the text is not a well-formed JSON object.
+
+    A VARIANT holds no more than 16 MiB and no repeated key.  Of larger objects and those
+    that repeat a key, only ``fields`` (column definitions) are kept, each read on its own;
+    the last value of a repeated key counts.
+    """
     t = _c(text)
-    return F.when(t.rlike(_OBJECT_START), F.try_parse_json(t))
+    well_formed = t.rlike(_OBJECT_END) & F.get_json_object(t, "$").isNotNull()
+    by_field = F.when(well_formed, F.to_variant_object(F.from_json(t, fields)))
+    return F.when(t.rlike(_OBJECT_START), F.coalesce(F.try_parse_json(t), by_field))
 
 
 def json_type(v, path: str) -> Column:
@@ -57,18 +65,23 @@ def json_object(v, path: str) -> Column:
     return F.try_variant_get(_c(v), path, "map<string,variant>")
 
 
-def canonical_json(obj_map) -> Column:
+def canonical_json(obj_map, source) -> Column:
     """Deterministic JSON text of a ``map<string, variant>``.
 
     Keys are sorted by code point; entries are written as ``"key": value`` and
     separated by ``", "``; values keep their JSON type; non-ASCII characters are
-    written as themselves.  An empty or NULL map gives NULL.
+    written as themselves.  An empty or NULL map gives NULL.  ``source`` maps the keys to
+    the text of their values; numbers that are no plain integers are taken from it, so
+    ``7.0`` stays a number with a fraction (``1e2`` is written as ``100.0``).
     """
     m = _c(obj_map)
+
+    def value(k: Column) -> Column:
+        v = F.element_at(m, k)
+        return F.when(F.schema_of_variant(v).rlike("^(DECIMAL|DOUBLE)"), F.element_at(_c(source), k)).otherwise(F.to_json(v))
+
     entries = F.transform(
         F.array_sort(F.map_keys(m)),
-        lambda k: F.concat(
-            F.to_json(k.cast("variant")), F.lit(": "), F.to_json(F.element_at(m, k))
-        ),
+        lambda k: F.concat(F.to_json(k.cast("variant")), F.lit(": "), value(k)),
     )
     return F.when(F.size(m) > 0, F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}")))

@@ -29,6 +29,16 @@ from litspark.operators.ordering import row_numbers
 # Lookup batch size of the remote service (IDs per request).
 LOOKUP_BATCH = 100
 
+# What is read of responses that are too large to parse whole, or repeat a key.
+PAPER_FIELDS = (
+    "paperId variant, paper struct<paperId: variant>, title variant, abstract variant, externalIds variant, "
+    "isOpenAccess variant, openAccessPdf struct<url: variant>, journal struct<pages: variant>, "
+    "referenceCount variant, citationCount variant, authors variant"
+)
+AUTHOR_FIELDS = "authorId variant, name variant, hIndex variant"
+_REFERENCES = "array<struct<citedPaper: struct<year: variant>, year: variant>>"
+REFERENCE_FIELDS = f"data {_REFERENCES}, references {_REFERENCES}"
+
 
 def _non_empty(col: Column) -> Column:
     return F.when(col != "", col)
@@ -37,7 +47,11 @@ def _non_empty(col: Column) -> Column:
 # ---------------------------------------------------------------- current records
 
 
-def latest_paper_records(responses: DataFrame) -> DataFrame:
+def _only(rows: DataFrame, keys: DataFrame | None, name: str) -> DataFrame:
+    return rows if keys is None else rows.join(keys.select(name), name, "left_semi")
+
+
+def latest_paper_records(responses: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Current record per paper key, with its parsed VARIANT in ``_v``.
 
     The key is ``paperId`` when a non-empty string, else ``paper.paperId``.  Rows
@@ -45,14 +59,16 @@ def latest_paper_records(responses: DataFrame) -> DataFrame:
     the same ``seq`` and so count once.  ``max_by`` aggregates partially on each
     executor, so a key repeated across the whole log is never gathered in one task.
     Only the JSON text crosses the shuffle; the winner is parsed again afterwards.
+    With ``only``, a table of ``paperId``, other papers are left out before the aggregation.
     """
-    parsed = responses.select("seq", "fetched_at", "record", parse_object(F.col("record")).alias("_v"))
+    parsed = responses.select("seq", "fetched_at", "record", parse_object(F.col("record"), PAPER_FIELDS).alias("_v"))
     v = F.col("_v")
     key = F.coalesce(_non_empty(json_string(v, "$.paperId")), _non_empty(json_string(v, "$.paper.paperId")))
-    usable = parsed.select(key.alias("paperId"), "seq", "fetched_at", "record").where(F.col("paperId").isNotNull())
+    keyed = _only(parsed.select(key.alias("paperId"), "seq", "fetched_at", "record"), only, "paperId")
     cur = F.max_by(F.struct("seq", "fetched_at", "record"), F.col("seq")).alias("r")
-    latest = usable.groupBy("paperId").agg(cur).select("paperId", "r.*")
-    return latest.withColumn("_v", parse_object(F.col("record")))
+    # Rows without a key go after the aggregation: a filter before it would parse each record twice.
+    latest = keyed.groupBy("paperId").agg(cur, F.count("paperId").alias("_n")).where("_n > 0").select("paperId", "r.*")
+    return latest.withColumn("_v", parse_object(F.col("record"), PAPER_FIELDS))
 
 
 def latest_paper_record(responses: DataFrame) -> DataFrame:
@@ -60,26 +76,34 @@ def latest_paper_record(responses: DataFrame) -> DataFrame:
     return latest_paper_records(responses).drop("_v")
 
 
-def latest_author_record(responses: DataFrame) -> DataFrame:
-    """Current record per author key (``authorId`` stripped), with a strictly integer h-index."""
-    parsed = responses.select("seq", parse_object(F.col("record")).alias("_v"))
+def latest_author_record(responses: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Current record per author key (``authorId`` stripped), with a strictly integer h-index.
+
+    With ``only``, a table of ``author_id``, other authors are left out before the aggregation.
+    """
+    parsed = responses.select("seq", parse_object(F.col("record"), AUTHOR_FIELDS).alias("_v"))
     v = F.col("_v")
-    usable = parsed.select(
+    keyed = parsed.select(
         non_blank(json_string(v, "$.authorId")).alias("author_id"),
         "seq",
         F.try_variant_get(v, "$.name", "string").alias("name"),
         json_int(v, "$.hIndex").alias("h_index"),
-    ).where(F.col("author_id").isNotNull())
+    )
     cur = F.max_by(F.struct("seq", "name", "h_index"), F.col("seq")).alias("r")
-    return usable.groupBy("author_id").agg(cur).select("author_id", "r.*")
+    latest = _only(keyed, only, "author_id").groupBy("author_id").agg(cur, F.count("author_id").alias("_n"))
+    return latest.where("_n > 0").select("author_id", "r.*")
 
 
 # ---------------------------------------------------------------- paper fields
 
 
 def paper_fields(latest: DataFrame) -> DataFrame:
-    """Typed enrichment fields of each current paper record (wrong types read as NULL)."""
+    """Typed enrichment fields of each current paper record (wrong types read as NULL).
+
+    ``_author_ids`` has the key of each author slot, NULL where a slot has none.
+    """
     v = F.col("_v")
+    id_texts = F.from_json("record", "externalIds map<string,string>")["externalIds"]
     ext = json_object(v, "$.externalIds")
     raw_doi = F.when(
         F.size(ext) > 0,
@@ -93,13 +117,14 @@ def paper_fields(latest: DataFrame) -> DataFrame:
     return latest.select(
         "paperId",
         _non_empty(json_string(v, "$.abstract")).alias("abstract"),
-        canonical_json(ext).alias("external_ids"),
+        canonical_json(ext, id_texts).alias("external_ids"),
         raw_doi.alias("raw_doi"),
         json_bool(v, "$.isOpenAccess").alias("is_open_access"),
         url.alias("open_access_pdf_url"),
         pages.alias("journal_pages_range"),
         json_int(v, "$.referenceCount").alias("references_count"),
         json_int(v, "$.citationCount").alias("citation_count"),
+        _author_ids(v).alias("_author_ids"),
     ).select(
         "paperId",
         "abstract",
@@ -112,6 +137,7 @@ def paper_fields(latest: DataFrame) -> DataFrame:
         page_count(F.col("journal_pages_range")).alias("pages_total"),
         "references_count",
         "citation_count",
+        "_author_ids",
     )
 
 
@@ -150,17 +176,21 @@ def page_counts(fields: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- authors
 
 
-def _slot_keys(latest: DataFrame) -> DataFrame:
-    slots = latest.select("paperId", F.posexplode(json_array(F.col("_v"), "$.authors")).alias("pos", "a"))
-    key = F.coalesce(
-        non_blank(json_string(F.col("a"), "$.authorId")),
-        non_blank(json_string(F.col("a"), "$.author.authorId")),
-    )
-    return slots.select("paperId", F.col("pos").cast("int").alias("pos"), key.alias("author_id")).where(
-        F.col("author_id").isNotNull()
+def _author_ids(record: Column) -> Column:
+    """The author key of each slot of a record."""
+    return F.transform(
+        json_array(record, "$.authors"),
+        lambda a: F.coalesce(non_blank(json_string(a, "$.authorId")), non_blank(json_string(a, "$.author.authorId"))),
     )
 
 
+def _slot_keys(latest: DataFrame) -> DataFrame:
+    """Author slots with a key, from current records or their typed fields."""
+    ids = F.col("_author_ids") if "_author_ids" in latest.columns else _author_ids(F.col("_v"))
+    slots = latest.select("paperId", F.posexplode(ids).alias("pos", "author_id"))
+    return slots.where(F.col("author_id").isNotNull())
+
+
 def author_key_slots(latest: DataFrame) -> DataFrame:
     """(paperId, pos, author_id) of every author slot with a key in the current records."""
     return _slot_keys(latest)
@@ -206,7 +236,7 @@ def reference_years(responses: DataFrame) -> DataFrame:
 
     A number too large for a year column is no year.
     """
-    v = parse_object(F.col("body"))
+    v = parse_object(F.col("body"), REFERENCE_FIELDS)
     ok = responses.where(F.col("http_status") == 200).select("paper_id", "seq", v.alias("_v")).where(
         F.col("_v").isNotNull()
     )

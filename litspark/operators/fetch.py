@@ -7,8 +7,8 @@ responses as rows.  The number of partitions is the number of concurrent
 clients, so it is also the rate limit.  Responses are data: downstream jobs read
 them as tables, so a re-run task only repeats requests and never corrupts state.
 
-A transport is a callable ``transport(Request) -> Response``.  Retries are bounded
-and waits go through an injectable ``sleep``.
+A transport is a callable ``transport(Request) -> Response``; ``HttpClient`` is one.
+Retries are bounded and waits go through an injectable ``sleep``.
 """
 
 from __future__ import annotations
@@ -16,11 +16,15 @@ from __future__ import annotations
 import itertools
 import json
 import time
+import urllib.error
+import urllib.parse
+import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +56,26 @@ class Response:
         return None if self.body is None else self.body.decode("utf-8", errors="replace")
 
 
+class HttpClient:
+    """Sends requests over HTTP.  The class itself serves as ``transport_factory``."""
+
+    def __init__(self, opener: urllib.request.OpenerDirector | None = None):
+        self.opener = opener or urllib.request.build_opener()
+
+    def __call__(self, req: Request) -> Response:
+        url, headers, data = req.url, dict(req.headers), None
+        if req.params:
+            url += ("&" if "?" in url else "?") + urllib.parse.urlencode(req.params, doseq=True)
+        if req.json_body is not None:
+            data, headers["Content-Type"] = json.dumps(req.json_body).encode(), "application/json"
+        try:
+            answer = self.opener.open(urllib.request.Request(url, data, headers, method=req.method), timeout=req.timeout)
+        except urllib.error.HTTPError as e:  # an error status is an answer like any other
+            answer = e
+        with answer:
+            return Response(answer.status, answer.read(), {k.title(): v for k, v in answer.headers.items()})
+
+
 Transport = Callable[[Request], Response]
 TransportFactory = Callable[[], Transport]
 
@@ -73,6 +97,24 @@ SEARCH_RETRY = RetryPolicy((429, 500, 502, 503, 504), 8, 1.0, 2.0, True)
 LOOKUP_RETRY = RetryPolicy((429, 500, 502, 503), 3, 3.5, 3.5, True)
 
 
+class ArrivalNumbers:
+    """Numbers for the rows that a task fetches: later ones are higher, and no two tasks or runs share one.
+
+    The upper bits count time in units of 10 microseconds, the lower 14 hold the partition.
+    """
+
+    START_NS = 1_704_067_200 * 10**9  # 2024-01-01
+
+    def __init__(self) -> None:
+        context = TaskContext.get()
+        self.partition = context.partitionId() % (1 << 14) if context else 0
+        self.last = 0
+
+    def next(self) -> int:
+        self.last = max(self.last + 1, (time.time_ns() - self.START_NS) // 10_000)
+        return self.last << 14 | self.partition
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 
@@ -98,7 +140,9 @@ def call_with_retries(transport: Transport, req: Request, policy: RetryPolicy, s
 
 # ---------------------------------------------------------------- paged search
 
-PAGES_SCHEMA = "spec_id long, mode string, page_no int, http_status int, fetched_at timestamp, body string"
+PAGES_SCHEMA = (
+    "page_id long, run_id long, spec_id long, mode string, page_no int, http_status int, fetched_at timestamp, body string"
+)
 
 
 def harvest_search(
@@ -114,25 +158,36 @@ def harvest_search(
     error page and ends that spec, and so is a page that returns a token seen before,
     which would never end (status null).  A token chain is sequential, so specs run in
     parallel and a large search is split into several specs (e.g. by year).
+
+    Specs joined with the rows of ``resume_harvest_runs`` (``run_id``, ``next_page_no`` and
+    ``token``) go on with those runs; others start a new run at page 0.
     """
     cols = ["spec_id", "mode", "endpoint", "query", "year", "fieldsOfStudy", "publicationTypes", "fields", "limit", "headers"]
+    resumed = {"run_id": "long", "next_page_no": "int", "token": "string"}
+    specs = specs.select(*cols, *((F.col(c) if c in specs.columns else F.lit(None)).cast(t).cast("string").alias(c) for c, t in resumed.items()))
     n = partitions or max(1, specs.sparkSession.sparkContext.defaultParallelism)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = transport_factory()
+        transport, numbers = transport_factory(), ArrivalNumbers()
+
+        def page(run_id: int, s: dict, page_no: int, status: int | None, body: str) -> pd.DataFrame:
+            row = (numbers.next(), run_id, s["spec_id"], s["mode"], page_no, status, _now(), body)
+            names = ["page_id", "run_id", "spec_id", "mode", "page_no", "http_status", "fetched_at", "body"]
+            return pd.DataFrame([row], columns=names).astype({"http_status": "Int32"})
+
         for pdf in frames:
-            out = []
             for s in pdf.to_dict("records"):
                 params = {k: s[k] for k in ("query", "year", "fieldsOfStudy", "fields", "limit") if s[k] is not None}
                 if s["publicationTypes"] is not None:
                     params["publicationTypes"] = s["publicationTypes"]
-                token, seen = None, set()
-                for page_no in itertools.count():
+                run_id = numbers.next() if s["run_id"] is None else int(s["run_id"])
+                token, seen = s["token"], set()
+                for page_no in itertools.count(int(s["next_page_no"] or 0)):
                     p = dict(params, **({"token": token} if token else {}))
                     headers = dict(s["headers"]) if s["headers"] is not None else {}
                     resp, _ = call_with_retries(transport, Request(s["endpoint"], p, headers=headers), policy, sleep)
                     body = resp.text() if resp.body is not None else json.dumps({"error": resp.error})
-                    out.append((s["spec_id"], s["mode"], page_no, resp.status, _now(), body))
+                    yield page(run_id, s, page_no, resp.status, body)
                     if resp.status != 200:
                         break
                     try:
@@ -142,19 +197,16 @@ def harvest_search(
                     if not token:
                         break
                     if token in seen:
-                        out.append((s["spec_id"], s["mode"], page_no + 1, None, _now(), json.dumps({"error": f"repeated token {token}"})))
+                        yield page(run_id, s, page_no + 1, None, json.dumps({"error": f"repeated token {token}"}))
                         break
                     seen.add(token)
-            yield pd.DataFrame(out, columns=["spec_id", "mode", "page_no", "http_status", "fetched_at", "body"])
 
-    return specs.select(*cols).repartition(n, "spec_id").mapInPandas(run, PAGES_SCHEMA)
+    return specs.repartition(n, "spec_id").mapInPandas(run, PAGES_SCHEMA)
 
 
 # ---------------------------------------------------------------- batch lookups
 
-# Upper bound of lookup batches sent by one task, used to number batches uniquely.
-BATCHES_PER_PARTITION = 1_000_000_000
-LOOKUP_SCHEMA = "batch_no long, requested_id string, http_status int, fetched_at timestamp, record string"
+LOOKUP_SCHEMA = "seq long, batch_no long, requested_id string, http_status int, fetched_at timestamp, record string"
 
 
 def lookup_batches(
@@ -171,22 +223,17 @@ def lookup_batches(
 
     The service answers a POST of ``{"ids": [...]}`` with a JSON array aligned to the
     request (null for unknown IDs).  One output row per requested ID; a failed
-    batch gives its status and a NULL record for each of its IDs.
+    batch gives its status and a NULL record for each of its IDs.  ``seq`` grows with
+    the time of arrival.
     """
     n = partitions or max(1, ids.sparkSession.sparkContext.defaultParallelism)
     distinct = ids.select(F.trim(F.col("id")).alias("id")).where(F.col("id") != "").distinct()
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        transport = transport_factory()
-        ctx = TaskContext.get()
-        # Batch numbers are unique across tasks: partition number, then position within it.
-        base = (ctx.partitionId() if ctx is not None else 0) * BATCHES_PER_PARTITION
+        transport, numbers = transport_factory(), ArrivalNumbers()
         pending: list[str] = []
-        local = 0
 
-        def send(chunk: list[str], batch_no: int) -> pd.DataFrame:
+        def send(chunk: list[str]) -> pd.DataFrame:
             req = Request(endpoint, {"fields": fields}, json_body={"ids": chunk}, method="POST", timeout=30.0)
             resp, _ = call_with_retries(transport, req, policy, sleep)
             records = [None] * len(chunk)
@@ -197,22 +244,22 @@ def lookup_batches(
                     records += [None] * (len(chunk) - len(records))
                 except (ValueError, TypeError):
                     pass
-            t = _now()
-            rows = [(batch_no, k, resp.status, t, r) for k, r in zip(chunk, records)]
-            return pd.DataFrame(rows, columns=["batch_no", "requested_id", "http_status", "fetched_at", "record"])
+            t, batch_no = _now(), numbers.next()
+            rows = [(numbers.next(), batch_no, k, resp.status, t, r) for k, r in zip(chunk, records)]
+            return pd.DataFrame(rows, columns=["seq", "batch_no", "requested_id", "http_status", "fetched_at", "record"])
 
         for pdf in frames:
             pending.extend(pdf["id"].tolist())
             while len(pending) >= batch_size:
-                yield send(pending[:batch_size], base + local)
-                pending, local = pending[batch_size:], local + 1
+                yield send(pending[:batch_size])
+                pending = pending[batch_size:]
         if pending:
-            yield send(pending, base + local)
+            yield send(pending)
 
     return distinct.repartition(n, "id").mapInPandas(run, LOOKUP_SCHEMA)
 
 
-REFERENCES_SCHEMA = "paper_id string, http_status int, fetched_at timestamp, body string"
+REFERENCES_SCHEMA = "seq long, paper_id string, http_status int, fetched_at timestamp, body string"
 
 
 def lookup_references(
@@ -229,15 +276,14 @@ def lookup_references(
     distinct = paper_ids.select(F.trim(F.col("id")).alias("id")).where(F.col("id") != "").distinct()
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = transport_factory()
+        transport, numbers = transport_factory(), ArrivalNumbers()
         for pdf in frames:
-            out = []
             for pid in pdf["id"]:
                 req = Request(endpoint_template.format(paper_id=pid), {"fields": fields}, timeout=30.0)
                 resp, _ = call_with_retries(transport, req, policy, sleep)
                 body = resp.text() if resp.status == 200 else None
-                out.append((pid, resp.status, _now(), body))
-            yield pd.DataFrame(out, columns=["paper_id", "http_status", "fetched_at", "body"])
+                row = (numbers.next(), pid, resp.status, _now(), body)
+                yield pd.DataFrame([row], columns=["seq", "paper_id", "http_status", "fetched_at", "body"])
 
     return distinct.repartition(n, "id").mapInPandas(run, REFERENCES_SCHEMA)
 
@@ -245,7 +291,7 @@ def lookup_references(
 # ---------------------------------------------------------------- document fetches
 
 ATTEMPTS_SCHEMA = (
-    "paper_id string, url string, strategy string, attempt int, requested_at timestamp, "
+    "attempt_id long, paper_id string, url string, strategy string, attempt int, requested_at timestamp, "
     "status_code int, content_type string, content binary, error string"
 )
 PDF_MAGIC = b"%PDF-"
@@ -279,9 +325,9 @@ def fetch_documents(
     spread = tasks.select("paperId", "url").repartition(n, host_of(F.col("url")), salt)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        clients = {name: transports[name]() for name in order}
+        clients, numbers = {name: transports[name]() for name in order}, ArrivalNumbers()
+        names = ["attempt_id", "paper_id", "url", "strategy", "attempt", "requested_at", "status_code", "content_type", "content", "error"]
         for pdf in frames:
-            out = []
             for pid, url in zip(pdf["paperId"], pdf["url"]):
                 done = False
                 for i, name in enumerate(order):
@@ -293,7 +339,8 @@ def fetch_documents(
                         except Exception as e:
                             resp = Response(None, error=f"{type(e).__name__}: {e}")
                         ctype = (resp.headers or {}).get("Content-Type")
-                        out.append((pid, url, name, attempt, t, resp.status, ctype, resp.body, resp.error))
+                        row = (numbers.next(), pid, url, name, attempt, t, resp.status, ctype, resp.body, resp.error)
+                        yield pd.DataFrame([row], columns=names).astype({"status_code": "Int32"})
                         if is_pdf_response(resp):
                             done = True
                             break
@@ -301,7 +348,5 @@ def fetch_documents(
                             sleep(wait_seconds)
                     if done:
                         break
-            yield pd.DataFrame(out, columns=["paper_id", "url", "strategy", "attempt", "requested_at", "status_code", "content_type", "content", "error"])
 
-    log = spread.mapInPandas(run, ATTEMPTS_SCHEMA)
-    return log.withColumn("attempt_id", F.monotonically_increasing_id())
+    return spread.mapInPandas(run, ATTEMPTS_SCHEMA)

@@ -88,13 +88,9 @@ def read_raw_pages(pages: DataFrame) -> DataFrame:
 
 
 def _hit_pages(pages: DataFrame, specs: DataFrame) -> DataFrame:
-    """200 pages with data, tagged with their spec's mode.
-
-    The spec table is configuration (one row per search definition), so it is
-    broadcast rather than shuffled.
-    """
+    """200 pages with data, tagged with their spec's mode."""
     p = parsed_pages(pages).where("ok AND data IS NOT NULL")
-    return p.join(F.broadcast(specs.select("spec_id", "mode")), "spec_id")
+    return p.join(specs.select("spec_id", "mode"), "spec_id")
 
 
 def _explode_hits(hit_pages: DataFrame) -> DataFrame:
@@ -213,7 +209,7 @@ def _run_states(pages: DataFrame) -> DataFrame:
 def resume_harvest_runs(pages: DataFrame, specs: DataFrame) -> DataFrame:
     """For each unfinished run: the page number and token to resume from."""
     st = _run_states(pages).where(~F.col("finished"))
-    st = st.join(F.broadcast(specs.select("spec_id", "mode")), "spec_id", "left")
+    st = st.join(specs.select("spec_id", "mode"), "spec_id", "left")
     return st.select(
         "run_id",
         "spec_id",
@@ -235,7 +231,7 @@ def harvest_ledger(pages: DataFrame, specs: DataFrame) -> DataFrame:
     s = specs.select("spec_id", "mode", "query", F.col("year").alias("year_range"))
     return (
         st.join(hits, "run_id", "left")
-        .join(F.broadcast(s), "spec_id", "left")
+        .join(s, "spec_id", "left")
         .select(
             "run_id",
             "spec_id",
@@ -369,7 +365,7 @@ def harvest_completeness(pages: DataFrame, specs: DataFrame) -> DataFrame:
     )
     from litspark.functions import json_int, parse_object
 
-    totals = totals.select("run_id", "page_no", json_int(parse_object(F.col("body")), "$.total").alias("_total"))
+    totals = totals.select("run_id", "page_no", json_int(parse_object(F.col("body"), "total variant"), "$.total").alias("_total"))
     reported = totals.groupBy("run_id").agg(first_total.alias("reported_total"))
     ledger = harvest_ledger(pages, specs).select("run_id", "spec_id", "mode", "hits_retrieved", "completed")
     out = ledger.join(reported, "run_id", "left")

@@ -31,7 +31,7 @@ def filter_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_text(spark: SparkSession, tables_dir: str, spec_id: int = SEARCH_SPEC_ID) -> DataFrame:
     """Papers whose title and abstract match the stored search string of one spec."""
-    s = SelectInputs(spark, tables_dir)
+    s = SelectInputs(spark, tables_dir, materialize=False)
     row = s.table("search_specs").where(F.col("spec_id") == spec_id).select("query").first()
     if row is None:
         raise ValueError(f"no search spec {spec_id}")

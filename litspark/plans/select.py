@@ -16,10 +16,10 @@ STATS_AS_OF = datetime(2026, 7, 1, tzinfo=timezone.utc)
 class SelectInputs:
     """The shared intermediate tables of one select run, built lazily once.
 
-    The candidate table and the current paper records feed several branches of
-    the enrichment (dataset, citing years, status, statistics).  They are written
-    once to the shared checkpoint folder, so each branch reads the stored rows
-    instead of re-parsing pages and responses with its own column pruning.
+    The candidate table and the typed fields of the current papers feed several branches
+    of the enrichment (dataset, citing years, status, statistics).  They are written once
+    to the shared checkpoint folder, so no branch parses pages and responses again.  Jobs
+    with a single branch set ``materialize`` to False and store nothing.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool = True):
@@ -51,9 +51,7 @@ class SelectInputs:
 
     @property
     def latest_papers(self) -> DataFrame:
-        return self._get(
-            "latest_papers", lambda: self._stored(enrich.latest_paper_records(self.table("paper_responses")))
-        )
+        return self._get("latest_papers", lambda: enrich.latest_paper_records(self.table("paper_responses")))
 
     @property
     def latest_authors(self) -> DataFrame:
@@ -61,11 +59,11 @@ class SelectInputs:
 
     @property
     def fields(self) -> DataFrame:
-        return self._get("fields", lambda: enrich.paper_fields(self.latest_papers))
+        return self._get("fields", lambda: self._stored(enrich.paper_fields(self.latest_papers)))
 
     @property
     def slots(self) -> DataFrame:
-        return self._get("slots", lambda: enrich.author_slots(self.latest_papers, self.latest_authors))
+        return self._get("slots", lambda: enrich.author_slots(self.fields, self.latest_authors))
 
     @property
     def hindex(self) -> DataFrame:
@@ -85,7 +83,7 @@ class SelectInputs:
 
     @property
     def recency(self) -> DataFrame:
-        return self._get("recency", lambda: enrich.max_cited_year(self.joined_years, self.latest_papers))
+        return self._get("recency", lambda: enrich.max_cited_year(self.joined_years, self.fields))
 
     @property
     def dataset(self) -> DataFrame:
@@ -99,7 +97,7 @@ class SelectInputs:
 
 def reference_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cited-year edges of each paper's current reference lookup, JSON integers only."""
-    return SelectInputs(spark, tables_dir).ref_years
+    return SelectInputs(spark, tables_dir, materialize=False).ref_years
 
 
 def first_year_per_paper(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,58 +117,58 @@ def max_cited_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_paper_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current record per paper key from the batch lookup log (last usable response)."""
-    return SelectInputs(spark, tables_dir).latest_papers.drop("_v")
+    return SelectInputs(spark, tables_dir, materialize=False).latest_papers.drop("_v")
 
 
 def latest_author_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current record per author key, with a strictly integer h-index."""
-    return SelectInputs(spark, tables_dir).latest_authors
+    return SelectInputs(spark, tables_dir, materialize=False).latest_authors
 
 
 def paper_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed enrichment fields of each current paper record; wrong JSON types read as NULL."""
-    return SelectInputs(spark, tables_dir).fields.select(*enrich.PAPER_FIELD_COLUMNS)
+    return SelectInputs(spark, tables_dir, materialize=False).fields.select(*enrich.PAPER_FIELD_COLUMNS)
 
 
 def canonical_external_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current record's external identifier map as deterministic JSON text."""
-    return enrich.canonical_external_ids(SelectInputs(spark, tables_dir).fields)
+    return enrich.canonical_external_ids(SelectInputs(spark, tables_dir, materialize=False).fields)
 
 
 def normalize_doi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw DOI of each current record and its bare lower-case form (NULL when invalid)."""
-    return enrich.normalized_dois(SelectInputs(spark, tables_dir).fields)
+    return enrich.normalized_dois(SelectInputs(spark, tables_dir, materialize=False).fields)
 
 
 def doi_from_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """DOI recovered from each record's open-access link when it points at a DOI resolver."""
-    return enrich.dois_from_urls(SelectInputs(spark, tables_dir).fields)
+    return enrich.dois_from_urls(SelectInputs(spark, tables_dir, materialize=False).fields)
 
 
 def page_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw journal page range of each record and the page count it gives."""
-    return enrich.page_counts(SelectInputs(spark, tables_dir).fields)
+    return enrich.page_counts(SelectInputs(spark, tables_dir, materialize=False).fields)
 
 
 def author_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each author slot of each current record with its author's h-index, order and repeats kept."""
-    return SelectInputs(spark, tables_dir).slots
+    return SelectInputs(spark, tables_dir, materialize=False).slots
 
 
 def distinct_author_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every author to look up, once, in code-point order, with its lookup batch of 100."""
-    return enrich.distinct_author_ids(SelectInputs(spark, tables_dir).latest_papers)
+    return enrich.distinct_author_ids(SelectInputs(spark, tables_dir, materialize=False).fields)
 
 
 def author_hindex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per paper: the authors' h-indexes in slot order and their mean."""
-    return SelectInputs(spark, tables_dir).hindex
+    return SelectInputs(spark, tables_dir, materialize=False).hindex
 
 
 def enrichment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per candidate row: matched, not_found, lookup_failed or blank_id."""
     s = SelectInputs(spark, tables_dir)
-    return enrich.enrichment_status(s.candidates, s.latest_papers, s.table("paper_responses"))
+    return enrich.enrichment_status(s.candidates, s.fields, s.table("paper_responses"))
 
 
 def enriched_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,4 +184,4 @@ def review_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrichment_stats(spark: SparkSession, tables_dir: str, as_of: datetime = STATS_AS_OF) -> DataFrame:
     """One summary row of the enrichment: rows, IDs requested and matched, authors, weights."""
     s = SelectInputs(spark, tables_dir)
-    return enrich.enrichment_stats(s.candidates, s.dataset, s.latest_papers, as_of)
+    return enrich.enrichment_stats(s.candidates, s.dataset, s.fields, as_of)

@@ -1,7 +1,8 @@
 """The four stages and the scoring job end to end, writing their outputs under one folder.
 
 Each runner reads the tables of ``tables_dir``, writes its results under
-``out_dir`` and returns the paths it wrote.  Outputs are Parquet unless a human
+``out_dir`` and returns the paths it wrote.  A second run into the same folder stores no
+response and no document twice.  Outputs are Parquet unless a human
 reads them (hit files, review table, failure report are CSV).
 """
 
@@ -27,7 +28,7 @@ def run_collect(spark: SparkSession, tables_dir: str, out_dir: str, as_of: datet
     pages = read_table(spark, tables_dir, "search_pages")
     specs = read_table(spark, tables_dir, "search_specs")
     paths = {k: os.path.join(out_dir, k) for k in ("archive", "hits", "ledger", "mode_ledger")}
-    writers.write_raw_archive(pages.withColumn("kind", F.lit("search_page")), paths["archive"])
+    writers.write_raw_archive(pages.withColumn("kind", F.lit("search_page")), paths["archive"], "page_id")
     writers.write_hit_files(harvest.collect_hits(pages, specs), paths["hits"])
     ledger = harvest.harvest_ledger(pages, specs)
     writers.write_table(ledger, paths["ledger"])
@@ -43,11 +44,11 @@ def run_select(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dateti
     dataset = spark.read.parquet(paths["dataset"])
     writers.write_review_csv(enrich.review_table(dataset), paths["review"])
     writers.write_table(
-        enrich.enrichment_stats(s.candidates, dataset, s.latest_papers, as_of or datetime.now(timezone.utc)), paths["stats"]
+        enrich.enrichment_stats(s.candidates, dataset, s.fields, as_of or datetime.now(timezone.utc)), paths["stats"]
     )
-    writers.write_table(enrich.enrichment_status(s.candidates, s.latest_papers, s.table("paper_responses")), paths["status"])
+    writers.write_table(enrich.enrichment_status(s.candidates, s.fields, s.table("paper_responses")), paths["status"])
     for name in ("paper_responses", "author_responses", "reference_responses"):
-        writers.write_raw_archive(s.table(name).withColumn("kind", F.lit(name)), paths["lookups"])
+        writers.write_raw_archive(s.table(name).withColumn("kind", F.lit(name)), paths["lookups"], "seq")
     return paths
 
 
@@ -55,10 +56,11 @@ def run_download(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str
     """Route the manifest, skip stored files, store accepted PDFs and write the failure report."""
     manifest = read_table(spark, tables_dir, "manifest_rows")
     attempts = read_table(spark, tables_dir, "fetch_attempts")
-    stored = read_table(spark, tables_dir, "stored_pdfs")
     download.require_rows(download.clean_manifest(manifest))
     log.info("manifest rows dropped for a missing ID or URL: %d", download.manifest_drop_count(manifest))
     paths = {k: os.path.join(out_dir, k) for k in ("outcomes", "documents", "failures_csv", "failures_ids", "report")}
+    own = writers.written_before(spark, paths["documents"], "file_name string, size long")
+    stored = read_table(spark, tables_dir, "stored_pdfs").select("file_name", "size").union(own)
     writers.write_table(download.download_outcomes(manifest, attempts, stored), paths["outcomes"])
     outcomes = spark.read.parquet(paths["outcomes"])
     writers.write_documents(download.stored_documents(outcomes, attempts), paths["documents"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from litspark.functions import json_string, parse_object
+from litspark.operators.enrich import PAPER_FIELDS
 from litspark.streaming.common import append_to_changelog, run_to_end
 
 _OUT = "paperId string, seq long, fetched_us long, record string"
@@ -18,7 +19,7 @@ _STATE = "seq long"
 
 def usable_responses(responses: DataFrame) -> DataFrame:
     """Responses whose record is a JSON object with a paper key (``paperId``, else ``paper.paperId``)."""
-    parsed = responses.select("seq", "fetched_at", "record", parse_object(F.col("record")).alias("_v"))
+    parsed = responses.select("seq", "fetched_at", "record", parse_object(F.col("record"), PAPER_FIELDS).alias("_v"))
     v = F.col("_v")
     key = F.coalesce(
         F.when(json_string(v, "$.paperId") != "", json_string(v, "$.paperId")),

@@ -1,8 +1,12 @@
 """Remote-service jobs on fake transports with a no-op sleep."""
 
+import email.message
+import io
 import json
+import urllib.request
+import urllib.response
 
-from litspark.operators import download, fetch
+from litspark.operators import download, enrich, fetch, harvest
 
 HOST = "https://library.example.net/files/"
 
@@ -108,3 +112,78 @@ def test_lookup_retries_are_bounded(spark):
 
     rows = fetch.lookup_batches(ids, service, "http://s/batch", "paperId", sleep=lambda s: None).collect()
     assert (rows[0]["http_status"], rows[0]["record"]) == (500, None)
+
+
+SPECS = (
+    "spec_id long, mode string, endpoint string, query string, year string, fieldsOfStudy string, "
+    "publicationTypes string, fields string, limit int, headers map<string,string>"
+)
+
+
+def library(fails_at=None):
+    """A made-up service with three result pages, paper records, references and authors."""
+
+    def connect():
+        def send(req):
+            if "search" in req.url:
+                at = int(req.params.get("token", 0))
+                if at == fails_at:
+                    return fetch.Response(400, b"closed")
+                page = {"data": [{"paperId": f"p{at}", "publicationDate": "2020-01-01"}]}
+                return fetch.Response(200, json.dumps(page | ({"token": str(at + 1)} if at < 2 else {})).encode())
+            if "references" in req.url:
+                return fetch.Response(200, b'{"data": [{"citedPaper": {"year": 2011}}]}')
+            if "authors" in req.url:
+                return fetch.Response(200, json.dumps([{"authorId": i, "hIndex": 7} for i in req.json_body["ids"]]).encode())
+            records = [{"paperId": i, "citationCount": 3, "authors": [{"authorId": "a" + i}]} for i in req.json_body["ids"]]
+            return fetch.Response(200, json.dumps(records).encode())
+
+        return send
+
+    return connect
+
+
+def dataset(pages, specs):
+    """The enriched dataset from fetched pages, with all lookups sent to the service."""
+    candidates = harvest.candidate_table(pages, specs).cache()
+    ids = candidates.select(candidates["paperId"].alias("id"))
+    papers = fetch.lookup_batches(ids, library(), "http://s/papers", "paperId", partitions=1, sleep=lambda s: None).cache()
+    references = fetch.lookup_references(ids, library(), "http://s/{paper_id}/references", partitions=1, sleep=lambda s: None).cache()
+    fields = enrich.paper_fields(enrich.latest_paper_records(papers)).cache()
+    author_ids = enrich.author_key_slots(fields).selectExpr("author_id AS id")
+    authors = fetch.lookup_batches(author_ids, library(), "http://s/authors", "hIndex", partitions=1, sleep=lambda s: None).cache()
+    hindex = enrich.author_hindex(enrich.author_slots(fields, enrich.latest_author_record(authors)))
+    years = enrich.join_reference_years(enrich.reference_years(references), enrich.first_year_per_paper(candidates))
+    found = enrich.enriched_dataset(candidates, enrich.per_paper_enrichment(fields, enrich.max_cited_year(years, fields), hindex))
+    return sorted(map(tuple, found.collect()), key=str)
+
+
+def test_fetched_pages_and_lookups_give_the_dataset_also_after_a_stop(spark):
+    specs = spark.createDataFrame([(1, "BROAD", "http://s/search", "q", "2020-2021", "CS", None, "paperId", 1, {})], SPECS)
+    whole = fetch.harvest_search(specs, library(), sleep=lambda s: None).cache()
+    stopped = fetch.harvest_search(specs, library(fails_at=1), sleep=lambda s: None).cache()
+    assert stopped.count() == 2
+    runs = harvest.resume_harvest_runs(stopped.drop("mode"), specs).select("spec_id", "run_id", "next_page_no", "token")
+    rest = fetch.harvest_search(specs.join(runs, "spec_id"), library(), sleep=lambda s: None).cache()
+    resumed = stopped.union(rest)
+    assert resumed.select("run_id").distinct().count() == 1 and resumed.select("page_id").distinct().count() == 4
+    expected = dataset(whole.drop("mode"), specs)
+    assert [(r[1], r[8], r[18], r[20]) for r in expected] == [(f"p{i}", 3, 2011, 7.0) for i in range(3)]
+    assert dataset(resumed.drop("mode"), specs) == expected
+
+
+def test_http_client_sends_requests_and_returns_error_answers():
+    class Host(urllib.request.HTTPHandler):
+        def http_open(self, req):
+            headers = email.message.Message()
+            headers["retry-after"] = "3"
+            body = f"{req.get_method()} {req.selector} {(req.data or b'').decode()}".encode()
+            answer = urllib.response.addinfourl(io.BytesIO(body), headers, req.full_url, 429 if "busy" in req.full_url else 200)
+            answer.msg = "answer"
+            return answer
+
+    client = fetch.HttpClient(urllib.request.build_opener(Host))
+    got = client(fetch.Request("http://s/a?x=1", {"q": "b c"}))
+    assert (got.status, got.body) == (200, b"GET /a?x=1&q=b+c ")
+    got = client(fetch.Request("http://s/busy", json_body={"ids": ["a"]}, method="POST"))
+    assert (got.status, got.body, got.headers["Retry-After"]) == (429, b'POST /busy {"ids": ["a"]}', "3")

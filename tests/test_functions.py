@@ -45,11 +45,12 @@ def test_canonical_list_text(spark, value, expected):
 
 
 def test_canonical_json(spark):
-    v = parse_object(F.col("x"))
-    got = one(spark, canonical_json(json_object(v, "$")), '{"DOI":"10.1/É","CorpusId":7}')
-    assert got == '{"CorpusId": 7, "DOI": "10.1/É"}'
-    assert one(spark, canonical_json(json_object(v, "$")), "{}") is None
-    assert one(spark, canonical_json(json_object(v, "$")), '{"doi":"a","DOI":"b"}') == '{"DOI": "b", "doi": "a"}'
+    v = parse_object(F.col("x"), "DOI variant")
+    text = canonical_json(json_object(v, "$"), F.from_json("x", "map<string,string>"))
+    assert one(spark, text, '{"DOI":"10.1/É","CorpusId":7}') == '{"CorpusId": 7, "DOI": "10.1/É"}'
+    assert one(spark, text, "{}") is None
+    assert one(spark, text, '{"doi":"a","DOI":"b"}') == '{"DOI": "b", "doi": "a"}'
+    assert one(spark, text, '{"b":1e2,"a":7.0,"c":"7.0"}') == '{"a": 7.0, "b": 100.0, "c": "7.0"}'
 
 
 @pytest.mark.parametrize(

@@ -30,3 +30,21 @@ def test_a_cited_year_out_of_range_is_left_out(spark):
     body = '{"data": [{"citedPaper": {"year": 20230101000}}, {"citedPaper": {"year": 2001}}]}'
     rows = spark.createDataFrame([(1, "p", 200, body)], "seq long, paper_id string, http_status int, body string")
     assert [r["cited_year"] for r in enrich.reference_years(rows).collect()] == [2001]
+
+
+def test_records_that_are_large_or_repeat_a_key_count(spark):
+    large = '{"paperId": "a", "abstract": "short", "tldr": "' + "x" * (17 << 20) + '", "externalIds": {"DOI": "10.1/a", "x": 7.0}}'
+    repeated = '{"paperId": "b", "citationCount": 1, "citationCount": 2, "authors": [{"authorId": " 5 "}]}'
+    rows = spark.createDataFrame(
+        [(1, datetime(2024, 1, 1), large), (2, datetime(2024, 1, 1), repeated), (3, datetime(2024, 1, 1), '{"paperId": "b"')],
+        "seq long, fetched_at timestamp, record string",
+    )
+    got = {r["paperId"]: r for r in enrich.paper_fields(enrich.latest_paper_records(rows)).collect()}
+    assert got["a"]["external_ids"] == '{"DOI": "10.1/a", "x": 7.0}' and got["a"]["doi"] == "10.1/a"
+    assert set(got) == {"a", "b"} and got["b"]["citation_count"] == 2 and got["b"]["_author_ids"] == ["5"]
+
+
+def test_references_that_repeat_a_key_count(spark):
+    body = '{"offset": 0, "offset": 0, "data": [{"citedPaper": {"year": 1999}}, {"citedPaper": {}, "year": 2001}, {"year": "x"}]}'
+    rows = spark.createDataFrame([(1, "p", 200, body)], "seq long, paper_id string, http_status int, body string")
+    assert sorted(r["cited_year"] for r in enrich.reference_years(rows).collect()) == [1999, 2001]

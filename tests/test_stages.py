@@ -22,3 +22,14 @@ def test_stages_write_their_outputs(spark, data_dir):
     assert spark.read.parquet(r["ranked"]).count() == 50
     assert spark.read.parquet(p["errors"]).count() > 0
     assert spark.read.parquet(c["ledger"]).count() > 0
+
+
+def test_a_second_run_stores_nothing_twice(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    out = tempfile.mkdtemp(prefix="stages-")
+    counts = []
+    for _ in range(2):
+        c = stages.run_collect(spark, tables, os.path.join(out, "collect"))
+        d = stages.run_download(spark, tables, os.path.join(out, "download"))
+        counts.append((spark.read.json(c["archive"]).count(), spark.read.parquet(d["documents"]).count()))
+    assert counts[0] == counts[1] and min(counts[0]) > 0
