@@ -66,3 +66,9 @@ def tei_to_text_with_captions(spark: SparkSession, tables_dir: str) -> DataFrame
 def tei_to_text_no_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean text with numeric and author-year citation markers removed."""
     return tei.document_text(_extracted(spark, tables_dir), remove_citations=True).select("path", "text")
+
+
+def tei_to_text_keep_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text of reports and annotated bibliographies, with the lists and cited works of their body; errors kept."""
+    docs = tei.require_documents(tei.scan_tei_files(read_table(spark, tables_dir, "tei_list_files")))
+    return tei.document_text(tei.extract(docs, keep_references=True))
