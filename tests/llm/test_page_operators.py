@@ -82,3 +82,28 @@ def test_near_duplicate_vectors_match_all_pairs(spark):
     assert [got[90 + i]["n_links"] for i in range(8)] == [0, 0, 0, 0, 0, 1, 1, 0]
     assert all(r["kept"] == (r["component_id"] == r["vec_id"]) for r in got.values())
     assert {got[i]["component_id"] for i in range(90)} <= set(range(90)) and got[96]["component_id"] == 95
+
+
+def test_links_between_groups_of_copies_and_of_near_copies(spark):
+    """Two groups are linked although each vector has more near duplicates in its own group than a list holds."""
+    rng = random.Random(3)
+    a, b = [1.0] + [0.0] * 15, [0.96, 0.28] + [0.0] * 14
+    near = lambda v: [-x + rng.gauss(0, 1e-4) for x in v]
+    vectors = [a] * 20 + [b] * 20 + [near(a) for _ in range(20)] + [near(b) for _ in range(20)]
+    got = {tuple(r) for r in neighbours.near_duplicates(spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")).collect()}
+    assert got == {(i, 39, i // 40 * 40, i % 40 == 0) for i in range(80)}
+
+
+def test_lone_pairs_among_many_vectors_are_found(spark, monkeypatch):
+    """Small cells make many planes, so that one partition of space separates most pairs."""
+    monkeypatch.setattr(neighbours, "CELL", 2)
+    rng = random.Random(4)
+    vectors = []
+    for _ in range(600):
+        a, b = ([rng.gauss(0, 1) for _ in range(24)] for _ in range(2))
+        dot, size = sum(x * y for x, y in zip(a, b)), sum(x * x for x in a)
+        b = [y - dot / size * x for x, y in zip(a, b)]
+        scale = 0.32 * (size / sum(y * y for y in b)) ** 0.5
+        vectors += [a, [x + scale * y for x, y in zip(a, b)]]
+    rows = neighbours.near_duplicates(spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>"))
+    assert rows.where("n_links = 1 and component_id = vec_id - vec_id % 2").count() >= 0.995 * len(vectors)
