@@ -33,7 +33,7 @@ LOOKUP_BATCH = 100
 PAPER_FIELDS = (
     "paperId variant, paper struct<paperId: variant>, title variant, abstract variant, externalIds variant, "
     "isOpenAccess variant, openAccessPdf struct<url: variant>, journal struct<pages: variant>, "
-    "referenceCount variant, citationCount variant, authors variant"
+    "referenceCount variant, citationCount variant, authors variant, year variant"
 )
 AUTHOR_FIELDS = "authorId variant, name variant, hIndex variant"
 _REFERENCES = "array<struct<citedPaper: struct<year: variant>, year: variant>>"

@@ -48,3 +48,14 @@ def test_references_that_repeat_a_key_count(spark):
     body = '{"offset": 0, "offset": 0, "data": [{"citedPaper": {"year": 1999}}, {"citedPaper": {}, "year": 2001}, {"year": "x"}]}'
     rows = spark.createDataFrame([(1, "p", 200, body)], "seq long, paper_id string, http_status int, body string")
     assert sorted(r["cited_year"] for r in enrich.reference_years(rows).collect()) == [1999, 2001]
+
+
+def test_search_finds_records_that_repeat_a_key(spark):
+    from litspark.operators import enrich, search
+
+    record = '{"paperId": "p", "title": "graph search", "year": 2020, "venue": "a", "venue": "b"}'
+    responses = spark.createDataFrame([(1, "2026-01-01", record)], "seq bigint, fetched_at string, record string")
+    hits = spark.createDataFrame([("p", ["Biology"], None)], "paperId string, fieldsOfStudy array<string>, publicationTypes array<string>")
+    spec = {"spec_id": 1, "mode": "broad", "query": "graph", "year": "2019-2021", "fieldsOfStudy": "Biology"}
+    corpus = search.paper_corpus(enrich.latest_paper_records(responses))
+    assert [tuple(r) for r in search.search_by_spec(corpus, hits, [spec]).collect()] == [(1, "broad", "p")]
