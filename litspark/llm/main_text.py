@@ -34,6 +34,24 @@ _LAYOUT = re.compile(r"\b(?:has|with|no|without)[-_][a-z_-]+")
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
+
+#: Elements whose end tag may be left out: the start tags that end them, and the elements that such a start tag does not reach beyond.
+_CELLS, _ROWS, _TABLE = {"td", "th"}, {"tr"}, {"table"}
+_LISTS = {"ul", "ol", "menu", "dl", "table", "td", "th", "section", "article", "aside", "main", "nav", "blockquote"}
+ENDS = {
+    "li": ({"li"}, _LISTS),
+    "dt": ({"dt", "dd"}, _LISTS),
+    "dd": ({"dt", "dd"}, _LISTS),
+    "td": (_CELLS, _TABLE | _ROWS),
+    "th": (_CELLS, _TABLE | _ROWS),
+    "tr": (_ROWS, _TABLE),
+    "option": ({"option"}, {"datalist"}),
+}
+ENDS_PARAGRAPH = set(
+    "address article aside blockquote dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre "
+    "section table ul".split()
+)
+OPTIONAL_END = {"p", *ENDS}
 FURNITURE = set("nav aside footer form dialog menu".split())
 FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 FURNITURE_WORDS = set(
@@ -73,6 +91,18 @@ def _parse(page: str) -> tuple[list[tuple[str, object]], list[_Element]]:
     """Text pieces and tags in page order, and the elements with their ends."""
     parts: list[tuple[str, object]] = []
     elements, unclosed, at = [], [], 0
+    places: dict[str, list[int]] = {}  # where each name stands in unclosed
+
+    def last(names: set[str]) -> int:
+        return max((places[n][-1] for n in names if places.get(n)), default=-1)
+
+    def close(down_to: int) -> None:
+        while len(unclosed) > down_to:
+            element = unclosed.pop()
+            places[element.name].pop()
+            if element.last is None and element.name in OPTIONAL_END:
+                element.last = len(parts) - 1
+
     for m in _TOKEN.finditer(page):
         if m.start() > at:
             parts.append(("text", page[at : m.start()]))
@@ -81,19 +111,25 @@ def _parse(page: str) -> tuple[list[tuple[str, object]], list[_Element]]:
         if not name:
             continue
         if not m["close"]:
+            if name in ENDS_PARAGRAPH and (p := last({"p"})) > last({"table", "td", "th", "caption"}):
+                close(p)
+            if name in ENDS and (k := last(ENDS[name][0])) > last(ENDS[name][1] - ENDS[name][0]):
+                close(k)
             element = _Element(name, m["attributes"].strip(" /\t\r\n"), len(parts))
             parts.append(("open", element))
             if name not in VOID:
                 elements.append(element)
+                places.setdefault(name, []).append(len(unclosed))
                 unclosed.append(element)
         else:
+            match = last({name})
+            if match >= 0:
+                unclosed[match].last = len(parts)
+                close(match)
             parts.append(("close", name))
-            match = next((k for k in range(len(unclosed) - 1, max(-1, len(unclosed) - 200), -1) if unclosed[k].name == name), None)
-            if match is not None:
-                unclosed[match].last = len(parts) - 1
-                del unclosed[match:]
     if at < len(page):
         parts.append(("text", page[at:]))
+    close(0)
     return parts, elements
 
 
