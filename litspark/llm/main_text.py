@@ -2,7 +2,7 @@
 
 Markup is stripped so that every block element gives a line.  Sums of text length over a
 window of lines surge where the article begins and dive where it ends; the lines between
-are kept.  Elements that are furniture by their name, role or class count as an empty line.
+are kept.  Article elements that hold most of them give the exact bounds.  Elements that are furniture by their name, role or class count as an empty line.
 """
 
 from __future__ import annotations
@@ -133,15 +133,15 @@ def _parse(page: str) -> tuple[list[tuple[str, object]], list[_Element]]:
     return parts, elements
 
 
-def _lines(parts: list[tuple[str, object]], elements: list[_Element]) -> list[tuple[str, bool]]:
-    """Each block's text and whether it stands in an article element; furniture gives an empty line."""
+def _lines(parts: list[tuple[str, object]], elements: list[_Element]) -> list[tuple[str, int]]:
+    """Each block's text and the number of the outermost article element around it, or 0; furniture gives an empty line."""
     holders = {e.first for e in elements if e.name in ARTICLE and not _is_furniture(e, True)}
-    lines, line, ends, k = [], [], [], 0
+    lines, line, ends, k, article = [], [], [], 0, 0
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(line)).split())
         if text:
-            lines.append((text, bool(ends)))
+            lines.append((text, article if ends else 0))
         line.clear()
 
     while k < len(parts):
@@ -155,13 +155,14 @@ def _lines(parts: list[tuple[str, object]], elements: list[_Element]) -> list[tu
                 ends.pop()
         elif value.last is not None and _is_furniture(value, bool(ends)) and not any(value.first < a < value.last for a in holders):
             end_line()
-            lines.append(("", bool(ends)))
+            lines.append(("", article if ends else 0))
             k = value.last
         elif value.name == "br":
             line.append(" ")
         elif value.name not in INLINE:
             end_line()
             if value.first in holders:
+                article += not ends
                 ends.append(len(parts) if value.last is None else value.last)
         k += 1
     end_line()
@@ -171,12 +172,10 @@ def _lines(parts: list[tuple[str, object]], elements: list[_Element]) -> list[tu
 def main_text(page: str) -> str:
     """The article's blocks, one to a line; empty for a page without text.
 
-    Where the page marks an article, its lines are the ones looked at, from the first to the
-    last; else the lines between the first surge and the last dive, with those that adjoin.
+    These are the lines between the first surge and the last dive, with those that adjoin.
+    If most of their text stands in article elements, it is these elements' lines instead.
     """
     lines = _lines(*_parse(page))
-    if any(text and inside for text, inside in lines):
-        return "\n".join(text for text, inside in lines if text and inside)
     sums = [sum(len(text) for text, _ in lines[i : i + WINDOW]) for i in range(len(lines))]
     if not any(sums):
         return ""
@@ -186,7 +185,11 @@ def main_text(page: str) -> str:
         start -= 1
     while end < len(lines) and lines[end - 1][0] and lines[end][0]:
         end += 1
-    return "\n".join(text for text, _ in lines[start:end] if text)
+    chosen = lines[start:end]
+    articles = {article for text, article in chosen if text and article}
+    if 2 * sum(len(text) for text, article in chosen if article) > sum(len(text) for text, _ in chosen):
+        chosen = [x for x in lines if x[1] in articles]
+    return "\n".join(text for text, _ in chosen if text)
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:

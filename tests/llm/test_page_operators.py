@@ -21,6 +21,7 @@ LONG = "A long enough sentence about something that happened in the town last we
         (f"<body class='has-sidebar'><div id=menu>x</div><h2>N</h2><p>{LONG}</p><form>q</form><p>End.</p><section id=comments><p>{LONG}</p></section>", f"N\n{LONG}\nEnd."),
         ("<script>if (a < b) '</p>'</script><style>p{}</style><p>Hi", "Hi"),
         ("<p " + "a='" * 2000 + ">x</p>", "x"),
+        (f"<div><p>{LONG}<p>{LONG}</div><nav>n</nav><nav>n</nav><nav>n</nav><article class=card>More</article>", f"{LONG}\n{LONG}"),
         (f"<p>{LONG}</p><section id=comments>{f'<p>{LONG}' * 300}</section>", LONG),
         (f"<div id=comments>{'<b>' * 300}{LONG}</div><ul><li class=ad>Buy<li>{LONG}</ul>", LONG),
     ],
