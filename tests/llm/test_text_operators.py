@@ -125,9 +125,65 @@ def test_personal_data_spans(spark):
     assert got[3]["masked"] is None
 
 
+MIT = """MIT License
+
+Copyright (c) 2020 A. Body
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.
+"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAME = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GPL = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
+        (MIT, ["MIT"]),
+        ("".join(f"# {line}\n" for line in MIT.splitlines()), ["MIT"]),
+        (BSD, ["BSD-2-Clause"]),
+        (BSD + BSD_NAME, ["BSD-3-Clause"]),
+        (GPL, ["GPL-3.0-or-later"]),
+        (GPL.replace("software:", "software;").replace("version 3", "version 2"), ["GPL-2.0-or-later"]),
+        (GPL.replace("General", "Lesser General"), ["LGPL-3.0-or-later"]),
+        (GPL.replace("General", "Affero General"), ["AGPL-3.0-or-later"]),
+        (ISC, ["ISC"]),
+        (MPL, ["MPL-2.0"]),
         ("Intro.\nReleased under the MIT License.\nEnd", ["MIT"]),
         ("LICENSED under the Apache License, Version 2.0. More. Licensed under CC BY-NC 4.0.", ["Apache-2.0", "CC-BY-NC-4.0"]),
         ("We talk about the MIT License here.", []),
