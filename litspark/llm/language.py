@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litspark.llm.words import LETTERS, SliceHashes, word_chunks
+from litspark.llm.words import LETTERS, SliceHashes, Words, gathered, word_chunks
 
 #: Bytes of a word scored as one; longer runs of letters are scored in parts of this size.
 LONGEST = 24
@@ -204,41 +204,39 @@ def fit(labelled: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str
 def _predictor(model: LanguageModel) -> Callable[[pa.Array], pa.Array]:
     state: dict[str, object] = {}
 
-    def scores(words: list, n: int) -> np.ndarray:
-        """Log-probability of each document of one batch, by language."""
+    def scores(words: Words) -> np.ndarray:
+        """Log-probability of each word of one chunk, by language; only words not met before are scored."""
         if not state:
             state["pieces"] = Pieces.of(model.pieces, model.final)
             state["keys"] = np.zeros(KEPT_WORDS, np.uint64)
             state["values"] = np.zeros((KEPT_WORDS, len(model.languages)), np.float32)
         keys, values = state["keys"], state["values"]
-        shift = np.r_[0, np.cumsum([len(w.data) for _, w in words])]
-        data = np.concatenate([w.data for _, w in words])
-        hashes, first, at = np.unique(np.concatenate([w.hashes for _, w in words]), return_index=True, return_inverse=True)
-        starts = np.concatenate([w.starts + s for (_, w), s in zip(words, shift)])[first]
-        ends = np.concatenate([w.ends + s for (_, w), s in zip(words, shift)])[first]
+        hashes, first, at = np.unique(words.hashes, return_index=True, return_inverse=True)
         slots = (hashes & np.uint64(KEPT_WORDS - 1)).astype(np.int64)
         known = values[slots]
         new = np.flatnonzero(keys[slots] != hashes)
-        known[new] = word_scores(data, starts[new], ends[new], state["pieces"], model.probabilities)
-        keys[slots[new]], values[slots[new]] = hashes[new], known[new]
-        # Of new words in one slot, the last one stays; its score is written again to match.
-        values[slots[new[keys[slots[new]] == hashes[new]]]] = known[new[keys[slots[new]] == hashes[new]]]
-        owner = np.concatenate([w.owners + rows.start for rows, w in words])
-        return np.stack([np.bincount(owner, known[at, k], n) for k in range(known.shape[1])], 1)
+        if len(new):
+            data, bounds = gathered(words.data, words.starts[first[new]], words.ends[first[new]])
+            known[new] = word_scores(data, bounds[:-1], bounds[1:], state["pieces"], model.probabilities)
+            keys[slots[new]], values[slots[new]] = hashes[new], known[new]
+            # Of new words in one slot, the last one stays; its score is written again to match.
+            stayed = new[keys[slots[new]] == hashes[new]]
+            values[slots[stayed]] = known[stayed]
+        return known[at]
 
     def predict(texts: pa.Array) -> pa.Array:
-        n, words = len(texts), list(word_chunks(texts, LETTERS))
+        n = len(texts)
         if not n or not model.languages:
             return pa.array([{"lang": UNDETERMINED, "score": 0.0}] * n, pa.struct([("lang", pa.string()), ("score", pa.float64())]))
-        total = scores(words, n)
-        best = total.argmax(1)
-        score = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
-        lettered = np.zeros(n, bool)
-        for rows, w in words:
-            owner = w.owners[w.data[w.starts] < 128] + rows.start
-            lettered[owner] = True
+        total, lettered = np.zeros((n, len(model.languages))), np.zeros(n, bool)
+        for rows, words in word_chunks(texts, LETTERS):
+            found, owners, size = scores(words), words.owners, rows.stop - rows.start
+            total[rows] = np.stack([np.bincount(owners, found[:, k], size) for k in range(found.shape[1])], 1)
+            lettered[owners[words.data[words.starts] < 128] + rows.start] = True
         for i in np.flatnonzero(~lettered).tolist():
             lettered[i] = any(c.isalpha() for c in texts[i].as_py() or "")
+        best = total.argmax(1)
+        score = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
         langs = np.where(lettered, np.array(model.languages, object)[best], UNDETERMINED)
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(np.where(lettered, score, 0.0))], ["lang", "score"])
 

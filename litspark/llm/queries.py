@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litspark.llm import decontamination, jaccard, language, licences, main_text, neighbours, packing, personal_data, url_filter, warc
+from litspark.llm import decontamination, divergence, jaccard, language, licences, main_text, neighbours, packing, personal_data, quality, url_filter, warc
 from litspark.llm.storage import stored
 from litspark.session import read_table, work_dir
 
@@ -116,3 +116,21 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the licences it states and the known sentences that state them."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", licences.scan(F.col("text")).alias("found"))
     return documents.select("doc_id", "found.licences", "found.sentences")
+
+
+#: A document of a lower quality score is predicted to be of label 0.
+LEAST_QUALITY = 0.3
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its quality score, the predicted label, and whether the document was held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    documents = read_table(spark, tables_dir, "documents")
+    score = quality.fit(documents, read_table(spark, tables_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language and source: its distance from every other source, and the terms it uses more than its language."""
+    return divergence.diverging_terms(read_table(spark, tables_dir, "documents"))

@@ -86,6 +86,12 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def gathered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slices data[start:end] one after the other, and the n + 1 bounds between them."""
+    bounds = np.r_[0, np.cumsum(ends - starts)]
+    return data[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], ends - starts)], bounds
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes and the n + 1 offsets of its rows; a null is empty."""
     column = column.cast(pa.large_binary())

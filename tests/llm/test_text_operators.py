@@ -2,8 +2,11 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,3 +196,17 @@ MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
 )
 def test_licence_sentences(spark, text, expected):
     assert frame(spark, [text]).select(licences.scan(F.col("text"))["licences"]).first()[0] == expected
+
+
+def test_memory_of_a_large_batch_is_bounded():
+    """Ten thousand texts, 25 MB in all, are scored in parts."""
+    pieces = [bytes([b]) for b in range(97, 123)] * 2
+    final = np.arange(52) >= 26
+    model = language.LanguageModel(["a", "b"], pieces, final, np.full((52, 2), 1 / 52))
+    words = np.array(["".join(w) for w in np.random.default_rng(1).choice([*"abcdefghij"], (5_000, 6))])
+    texts = pa.array([" ".join(np.roll(words, i)[:360]) for i in range(10_000)])
+    tracemalloc.start()
+    assert len(language._predictor(model)(texts)) == 10_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 250e6
