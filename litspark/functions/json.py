@@ -8,7 +8,7 @@ value of the wrong type reads as NULL instead of being coerced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON white space around the braces of an object.
@@ -18,6 +18,10 @@ _OBJECT_END = r"\}[ \t\n\r]*$"
 _INT, _STRING, _BOOL = "BIGINT", "STRING", "BOOLEAN"
 
 
+# With this session setting, the last value of a repeated key counts at any depth of an object.
+_KEEP_LAST = "spark.sql.variant.allowDuplicateKeys"
+
+
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -25,10 +29,11 @@ def _c(col) -> Column:
 def parse_object(text, fields: str) -> Column:
     """VARIANT of a JSON object, or NULL when the text is not a well-formed JSON object.
 
-    A VARIANT holds no more than 16 MiB and no repeated key.  Of larger objects and those
-    that repeat a key, only ``fields`` (column definitions) are kept, each read on its own;
-    the last value of a repeated key counts.
+    The last value of a repeated key counts, at any depth; the session setting for that is
+    switched on.  A VARIANT holds no more than 16 MiB: of larger objects only ``fields``
+    (column definitions) are kept, each read on its own.
     """
+    SparkSession.active().conf.set(_KEEP_LAST, "true")
     t = _c(text)
     well_formed = t.rlike(_OBJECT_END) & F.get_json_object(t, "$").isNotNull()
     by_field = F.when(well_formed, F.to_variant_object(F.from_json(t, fields)))

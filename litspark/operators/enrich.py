@@ -29,7 +29,7 @@ from litspark.operators.ordering import row_numbers
 # Lookup batch size of the remote service (IDs per request).
 LOOKUP_BATCH = 100
 
-# What is read of responses that are too large to parse whole, or repeat a key.
+# What is read of responses that are too large to parse whole.
 PAPER_FIELDS = (
     "paperId variant, paper struct<paperId: variant>, title variant, abstract variant, externalIds variant, "
     "isOpenAccess variant, openAccessPdf struct<url: variant>, journal struct<pages: variant>, "
@@ -231,6 +231,22 @@ def author_hindex(slots: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- references
 
 
+def _cited_years(v: Column) -> Column:
+    """The cited year of each item of a reference response, NULL where it has none.
+
+    Items are those of ``data``, or of ``references`` when data is absent or empty.
+    """
+    data, references = json_array(v, "$.data"), json_array(v, "$.references")
+    items = F.when(F.coalesce(F.size(data), F.lit(0)) > 0, data).otherwise(references)
+
+    def year(item: Column) -> Column:
+        kind = json_type(item, "$.citedPaper.year")
+        own = kind.isNotNull() & (kind != "VOID")
+        return F.when(own, json_int(item, "$.citedPaper.year")).otherwise(json_int(item, "$.year")).try_cast("int")
+
+    return F.transform(items, year)
+
+
 def reference_years(responses: DataFrame) -> DataFrame:
     """Cited-year edges of each paper's current reference lookup, JSON integers only.
 
@@ -241,17 +257,30 @@ def reference_years(responses: DataFrame) -> DataFrame:
         F.col("_v").isNotNull()
     )
     cur = ok.groupBy("paper_id").agg(F.max_by(F.col("_v"), F.col("seq")).alias("_v"))
-    data = json_array(F.col("_v"), "$.data")
-    refs = json_array(F.col("_v"), "$.references")
-    items = F.when(F.coalesce(F.size(data), F.lit(0)) > 0, data).otherwise(refs)
-    edges = cur.select("paper_id", F.posexplode(items).alias("pos", "item"))
-    cited_type = json_type(F.col("item"), "$.citedPaper.year")
-    cited = F.when(
-        cited_type.isNotNull() & (cited_type != "VOID"), json_int(F.col("item"), "$.citedPaper.year")
-    ).otherwise(json_int(F.col("item"), "$.year"))
-    return edges.select(
-        "paper_id", F.col("pos").cast("int").alias("pos"), cited.try_cast("int").alias("cited_year")
-    ).where(F.col("cited_year").isNotNull())
+    edges = cur.select("paper_id", F.posexplode(_cited_years(F.col("_v"))).alias("pos", "cited_year"))
+    return edges.where(F.col("cited_year").isNotNull())
+
+
+def current_reference_responses(responses: DataFrame) -> DataFrame:
+    """One response per paper: the last usable one, else the last failure.
+
+    Usable is a response with status 200 whose body is a JSON object.
+    """
+    usable = (F.col("http_status") == 200) & parse_object(F.col("body"), REFERENCE_FIELDS).isNotNull()
+    judged = responses.withColumn("_usable", F.coalesce(usable, F.lit(False)))
+    last = F.max_by(F.struct(*responses.columns), F.struct("_usable", "seq")).alias("r")
+    return judged.groupBy("paper_id").agg(last).select("r.*")
+
+
+def cited_years(responses: DataFrame) -> DataFrame:
+    """(paper_id, http_status, cited_years) of each reference response, years in their order with repeats.
+
+    A paper that cites nothing has an empty list, a failed lookup NULL.
+    """
+    v = parse_object(F.col("body"), REFERENCE_FIELDS)
+    years = F.coalesce(F.filter(_cited_years(v), lambda y: y.isNotNull()), F.array().cast("array<int>"))
+    found = F.when((F.col("http_status") == 200) & v.isNotNull(), years)
+    return responses.select("paper_id", "http_status", found.alias("cited_years"))
 
 
 def first_year_per_paper(candidates: DataFrame) -> DataFrame:

@@ -28,12 +28,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litspark.functions import host_of
+from litspark.functions import host_of, non_blank
 
 
 @dataclass
 class Request:
-    """One HTTP request: method, URL, query parameters or a JSON body, and a timeout."""
+    """One HTTP request: method, URL, query parameters or a JSON body, and a timeout.
+
+    ``given`` is what the requested row brought for the transport, such as an answer kept earlier.
+    """
 
     url: str
     params: dict = field(default_factory=dict)
@@ -41,6 +44,7 @@ class Request:
     method: str = "GET"
     timeout: float = 60.0
     headers: dict = field(default_factory=dict)
+    given: object = None
 
 
 @dataclass
@@ -115,6 +119,25 @@ class ArrivalNumbers:
         return self.last << 14 | self.partition
 
 
+#: Fetched rows are passed on when there are so many, or when they hold so many bytes.
+ROWS_AT_ONCE, BYTES_AT_ONCE = 1_000, 8 << 20
+
+
+def _frames(rows: Iterator[tuple], schema: str) -> Iterator[pd.DataFrame]:
+    """Fetched rows as frames of bounded size with the columns of ``schema``."""
+    types = dict(c.split() for c in schema.split(", "))
+    whole = {name: "Int32" for name, kind in types.items() if kind == "int"}
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(v) for v in row if isinstance(v, (str, bytes)))
+        if len(held) >= ROWS_AT_ONCE or size >= BYTES_AT_ONCE:
+            yield pd.DataFrame(held, columns=list(types)).astype(whole)
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(held, columns=list(types)).astype(whole)
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 
@@ -167,13 +190,11 @@ def harvest_search(
     specs = specs.select(*cols, *((F.col(c) if c in specs.columns else F.lit(None)).cast(t).cast("string").alias(c) for c, t in resumed.items()))
     n = partitions or max(1, specs.sparkSession.sparkContext.defaultParallelism)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         transport, numbers = transport_factory(), ArrivalNumbers()
 
-        def page(run_id: int, s: dict, page_no: int, status: int | None, body: str) -> pd.DataFrame:
-            row = (numbers.next(), run_id, s["spec_id"], s["mode"], page_no, status, _now(), body)
-            names = ["page_id", "run_id", "spec_id", "mode", "page_no", "http_status", "fetched_at", "body"]
-            return pd.DataFrame([row], columns=names).astype({"http_status": "Int32"})
+        def page(run_id: int, s: dict, page_no: int, status: int | None, body: str) -> tuple:
+            return numbers.next(), run_id, s["spec_id"], s["mode"], page_no, status, _now(), body
 
         for pdf in frames:
             for s in pdf.to_dict("records"):
@@ -201,7 +222,7 @@ def harvest_search(
                         break
                     seen.add(token)
 
-    return specs.repartition(n, "spec_id").mapInPandas(run, PAGES_SCHEMA)
+    return specs.repartition(n, "spec_id").mapInPandas(lambda frames: _frames(run(frames), PAGES_SCHEMA), PAGES_SCHEMA)
 
 
 # ---------------------------------------------------------------- batch lookups
@@ -219,7 +240,7 @@ def lookup_batches(
     policy: RetryPolicy = LOOKUP_RETRY,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
-    """Look up records for the distinct non-blank IDs in column ``id``, ``batch_size`` per request.
+    """Look up records for the distinct non-blank IDs in column ``id``, as given, ``batch_size`` per request.
 
     The service answers a POST of ``{"ids": [...]}`` with a JSON array aligned to the
     request (null for unknown IDs).  One output row per requested ID; a failed
@@ -227,13 +248,13 @@ def lookup_batches(
     the time of arrival.
     """
     n = partitions or max(1, ids.sparkSession.sparkContext.defaultParallelism)
-    distinct = ids.select(F.trim(F.col("id")).alias("id")).where(F.col("id") != "").distinct()
+    distinct = ids.select("id").where(non_blank(F.col("id")).isNotNull()).distinct()
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         transport, numbers = transport_factory(), ArrivalNumbers()
         pending: list[str] = []
 
-        def send(chunk: list[str]) -> pd.DataFrame:
+        def send(chunk: list[str]) -> Iterator[tuple]:
             req = Request(endpoint, {"fields": fields}, json_body={"ids": chunk}, method="POST", timeout=30.0)
             resp, _ = call_with_retries(transport, req, policy, sleep)
             records = [None] * len(chunk)
@@ -245,18 +266,18 @@ def lookup_batches(
                 except (ValueError, TypeError):
                     pass
             t, batch_no = _now(), numbers.next()
-            rows = [(numbers.next(), batch_no, k, resp.status, t, r) for k, r in zip(chunk, records)]
-            return pd.DataFrame(rows, columns=["seq", "batch_no", "requested_id", "http_status", "fetched_at", "record"])
+            for k, r in zip(chunk, records):
+                yield numbers.next(), batch_no, k, resp.status, t, r
 
         for pdf in frames:
             pending.extend(pdf["id"].tolist())
             while len(pending) >= batch_size:
-                yield send(pending[:batch_size])
+                yield from send(pending[:batch_size])
                 pending = pending[batch_size:]
         if pending:
-            yield send(pending)
+            yield from send(pending)
 
-    return distinct.repartition(n, "id").mapInPandas(run, LOOKUP_SCHEMA)
+    return distinct.repartition(n, "id").mapInPandas(lambda frames: _frames(run(frames), LOOKUP_SCHEMA), LOOKUP_SCHEMA)
 
 
 REFERENCES_SCHEMA = "seq long, paper_id string, http_status int, fetched_at timestamp, body string"
@@ -271,21 +292,23 @@ def lookup_references(
     policy: RetryPolicy = LOOKUP_RETRY,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
-    """One reference lookup per distinct paper ID; a failure only blanks that paper's body."""
+    """One reference lookup per distinct non-blank paper ID, as given; a failure only blanks that paper's body.
+
+    A column ``given`` of ``paper_ids`` (one value for each ID) goes to the transport with the request.
+    """
     n = partitions or max(1, paper_ids.sparkSession.sparkContext.defaultParallelism)
-    distinct = paper_ids.select(F.trim(F.col("id")).alias("id")).where(F.col("id") != "").distinct()
+    given = F.col("given") if "given" in paper_ids.columns else F.lit(None).cast("string").alias("given")
+    distinct = paper_ids.select("id", given).where(non_blank(F.col("id")).isNotNull()).dropDuplicates(["id"])
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         transport, numbers = transport_factory(), ArrivalNumbers()
         for pdf in frames:
-            for pid in pdf["id"]:
-                req = Request(endpoint_template.format(paper_id=pid), {"fields": fields}, timeout=30.0)
-                resp, _ = call_with_retries(transport, req, policy, sleep)
-                body = resp.text() if resp.status == 200 else None
-                row = (numbers.next(), pid, resp.status, _now(), body)
-                yield pd.DataFrame([row], columns=["seq", "paper_id", "http_status", "fetched_at", "body"])
+            for pid, own in zip(pdf["id"], pdf["given"]):
+                url = endpoint_template.format(paper_id=urllib.parse.quote(pid, safe=":"))
+                resp, _ = call_with_retries(transport, Request(url, {"fields": fields}, timeout=30.0, given=own), policy, sleep)
+                yield numbers.next(), pid, resp.status, _now(), resp.text() if resp.status == 200 else None
 
-    return distinct.repartition(n, "id").mapInPandas(run, REFERENCES_SCHEMA)
+    return distinct.repartition(n, "id").mapInPandas(lambda frames: _frames(run(frames), REFERENCES_SCHEMA), REFERENCES_SCHEMA)
 
 
 # ---------------------------------------------------------------- document fetches
@@ -324,9 +347,8 @@ def fetch_documents(
     salt = F.pmod(F.xxhash64("url"), F.lit(host_salt))
     spread = tasks.select("paperId", "url").repartition(n, host_of(F.col("url")), salt)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         clients, numbers = {name: transports[name]() for name in order}, ArrivalNumbers()
-        names = ["attempt_id", "paper_id", "url", "strategy", "attempt", "requested_at", "status_code", "content_type", "content", "error"]
         for pdf in frames:
             for pid, url in zip(pdf["paperId"], pdf["url"]):
                 done = False
@@ -339,8 +361,7 @@ def fetch_documents(
                         except Exception as e:
                             resp = Response(None, error=f"{type(e).__name__}: {e}")
                         ctype = (resp.headers or {}).get("Content-Type")
-                        row = (numbers.next(), pid, url, name, attempt, t, resp.status, ctype, resp.body, resp.error)
-                        yield pd.DataFrame([row], columns=names).astype({"status_code": "Int32"})
+                        yield numbers.next(), pid, url, name, attempt, t, resp.status, ctype, resp.body, resp.error
                         if is_pdf_response(resp):
                             done = True
                             break
@@ -349,4 +370,4 @@ def fetch_documents(
                     if done:
                         break
 
-    return spread.mapInPandas(run, ATTEMPTS_SCHEMA)
+    return spread.mapInPandas(lambda frames: _frames(run(frames), ATTEMPTS_SCHEMA), ATTEMPTS_SCHEMA)

@@ -28,6 +28,9 @@ PAGE_SCHEMA = f"total bigint, token string, data array<struct<{HIT_SCHEMA}>>"
 PRECISE_FIRST = {"PRECISE": 1, "BROAD": 2}
 BROAD_FIRST = {"BROAD": 1, "PRECISE": 2}
 
+# Error status of a run whose last request got no answer at all.
+NO_ANSWER = 0
+
 _OBJECT_START, _OBJECT_END = r"^[ \t\n\r]*\{", r"\}[ \t\n\r]*$"
 
 
@@ -194,13 +197,13 @@ def _run_states(pages: DataFrame) -> DataFrame:
     p = pages.withColumn("_obj", (F.col("http_status") == 200) & is_json_object(F.col("body")))
     p = p.withColumn("_token", F.when(F.col("_obj"), F.from_json("body", "token string")["token"]))
     good = F.col("_obj") & F.col("_token").isNotNull()
-    err = F.col("http_status") != 200
+    err = ~F.col("http_status").eqNullSafe(200)
     when_key = F.struct("page_no", "fetched_at", "page_id")
     return p.groupBy("run_id").agg(
-        F.max(F.col("_obj") & F.col("_token").isNull()).alias("finished"),
+        F.max(F.coalesce(F.col("_obj"), F.lit(False)) & F.col("_token").isNull()).alias("finished"),
         F.max(F.when(good, F.col("page_no"))).alias("last_good_page"),
         F.max_by(F.when(good, F.col("_token")), F.when(good, when_key)).alias("token"),
-        F.max_by(F.when(err, F.col("http_status")), F.when(err, when_key)).alias("error_status"),
+        F.max_by(F.when(err, F.coalesce("http_status", F.lit(NO_ANSWER))), F.when(err, when_key)).alias("error_status"),
         F.count_distinct("page_no").alias("pages"),
         F.first("spec_id").alias("spec_id"),
     )
@@ -241,7 +244,7 @@ def harvest_ledger(pages: DataFrame, specs: DataFrame) -> DataFrame:
             F.col("pages").cast("long").alias("pages"),
             F.col("error_status").cast("int").alias("error_status"),
             F.coalesce(F.col("_hits"), F.lit(0)).cast("long").alias("hits_retrieved"),
-            (F.coalesce(F.col("finished"), F.lit(False)) & F.col("error_status").isNull()).alias("completed"),
+            (F.col("finished") & F.col("error_status").isNull()).alias("completed"),
             F.lit(None).cast("long").alias("hits_reported"),
         )
     )

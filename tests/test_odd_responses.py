@@ -59,3 +59,19 @@ def test_search_finds_records_that_repeat_a_key(spark):
     spec = {"spec_id": 1, "mode": "broad", "query": "graph", "year": "2019-2021", "fieldsOfStudy": "Biology"}
     corpus = search.paper_corpus(enrich.latest_paper_records(responses))
     assert [tuple(r) for r in search.search_by_spec(corpus, hits, [spec]).collect()] == [(1, "broad", "p")]
+
+
+def test_nested_repeated_keys_keep_the_field(spark):
+    record = '{"paperId": "p", "authors": [{"name": "A", "name": "B", "authorId": "7"}], "externalIds": {"DOI": "10.1/a", "DOI": "10.1/b"}}'
+    rows = spark.createDataFrame([(1, "2024-01-01", record)], "seq long, fetched_at string, record string")
+    got = enrich.paper_fields(enrich.latest_paper_records(rows)).first()
+    assert (got["_author_ids"], got["external_ids"], got["doi"]) == (["7"], '{"DOI": "10.1/b"}', "10.1/b")
+
+
+def test_a_run_without_an_answer_is_resumed_and_failed(spark):
+    specs = spark.createDataFrame([(1, "BROAD", "q", "2020-2021")], SPECS)
+    pages = spark.createDataFrame([page(1, 0, None, '{"error": "closed"}')], PAGES)
+    assert [(r["run_id"], r["next_page_no"]) for r in harvest.resume_harvest_runs(pages, specs).collect()] == [(1, 0)]
+    ledger = harvest.harvest_ledger(pages, specs)
+    assert (ledger.first()["error_status"], ledger.first()["completed"]) == (0, False)
+    assert harvest.mode_ledger(ledger, datetime(2024, 1, 1)).first()["failed_runs"] == 1
