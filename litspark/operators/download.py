@@ -115,13 +115,14 @@ def skip_existing(resolved: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _starts_pdf(content: Column) -> Column:
+def starts_pdf(content: Column) -> Column:
+    """True when the bytes start as a PDF file does."""
     return F.coalesce(F.substring(content, 1, 5) == F.expr(PDF_MAGIC), F.lit(False))
 
 
 def judged_attempts(attempts: DataFrame) -> DataFrame:
     """The fetch log with its bytes reduced to flags; ``content`` is not carried on."""
-    starts = _starts_pdf(F.col("content"))
+    starts = starts_pdf(F.col("content"))
     accepted = F.coalesce(F.col("status_code") == 200, F.lit(False)) & starts
     probe = F.coalesce(F.lower(F.col("content_type")).contains("pdf"), F.lit(False)) | starts
     return attempts.select(
@@ -171,25 +172,37 @@ def routed_manifest(manifest: DataFrame) -> DataFrame:
     return cleaned.join(routed, "row_idx").withColumn("base_name", base)
 
 
-def download_outcomes(manifest: DataFrame, attempts: DataFrame, stored: DataFrame) -> DataFrame:
-    """One outcome per cleaned manifest row: skipped, stored or failed (with its reason).
+def planned_downloads(manifest: DataFrame, stored: DataFrame) -> DataFrame:
+    """Cleaned manifest rows with their route and, for tasks, ``file_name`` and whether it is stored (``skipped``).
 
-    The routed manifest (one narrow row per manifest row) is stored once with a
-    reliable checkpoint, since the collision rules join it with itself; the fetch
-    log is reduced to one summary row per task before it meets the manifest.
-    Keeps ``_attempt_id``, the accepted attempt of stored rows, for ``stored_documents``.
+    The routed manifest (one narrow row per manifest row) is stored once with a reliable
+    checkpoint, since the collision rules join it with itself.
     """
     ensure_checkpoint_dir(manifest.sparkSession)
     routed = routed_manifest(manifest).checkpoint(eager=True)
-    tasks_named = routed.where(F.col("route") == "task").select("row_idx", "paperId", "base_name")
-    resolved = resolve_name_collisions(tasks_named)
-    skipped = skip_existing(resolved, stored)
-    summary = attempt_summary(judged_attempts(attempts)).withColumnRenamed("url", "_aurl")
+    named = resolve_name_collisions(routed.where(F.col("route") == "task").select("row_idx", "paperId", "base_name"))
+    return routed.join(skip_existing(named, stored), "row_idx", "left")
+
 
-    tasks = (
-        routed.where(F.col("route") == "task").select("row_idx", "paperId", "url")
-        .join(skipped, "row_idx")
-        .join(summary, (F.col("paperId") == F.col("paper_id")) & (F.col("url") == F.col("_aurl")), "left")
+def documents_to_fetch(planned: DataFrame) -> DataFrame:
+    """Each (paperId, url) of the tasks whose document is not stored yet, once."""
+    return planned.where((F.col("route") == "task") & ~F.col("skipped")).select("paperId", "url").distinct()
+
+
+def download_outcomes(manifest: DataFrame, attempts: DataFrame, stored: DataFrame) -> DataFrame:
+    """One outcome per cleaned manifest row: skipped, stored or failed (with its reason)."""
+    return outcomes_of(planned_downloads(manifest, stored), attempts)
+
+
+def outcomes_of(planned: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The outcome of each planned download by the fetch log.
+
+    The log is reduced to one summary row per task before it meets the manifest.
+    Keeps ``_attempt_id``, the accepted attempt of stored rows, for ``stored_documents``.
+    """
+    summary = attempt_summary(judged_attempts(attempts)).withColumnRenamed("url", "_aurl")
+    tasks = planned.where(F.col("route") == "task").join(
+        summary, (F.col("paperId") == F.col("paper_id")) & (F.col("url") == F.col("_aurl")), "left"
     )
     chosen = F.col("chosen")
     outcome = F.when(F.col("skipped"), "skipped").when(chosen.isNotNull(), "stored").otherwise("failed")
@@ -207,7 +220,7 @@ def download_outcomes(manifest: DataFrame, attempts: DataFrame, stored: DataFram
         F.when(stored_ok, chosen["small"]).alias("small_pdf"),
         F.when(stored_ok, chosen["attempt_id"]).alias("_attempt_id"),
     )
-    failed_rows = routed.where(F.col("route") == "failed").select(
+    failed_rows = planned.where(F.col("route") == "failed").select(
         "row_idx",
         F.col("identifier").alias("paperId"),
         "url",
@@ -242,7 +255,7 @@ def stored_documents(outcomes: DataFrame, attempts: DataFrame) -> DataFrame:
         .select("file_name", F.col("p.paperId").alias("paperId"), F.col("p._attempt_id").alias("attempt_id"))
     )
     accepted = attempts.where(
-        (F.col("status_code") == 200) & _starts_pdf(F.col("content"))
+        (F.col("status_code") == 200) & starts_pdf(F.col("content"))
     ).select("attempt_id", "content")
     return (
         picks.join(accepted, "attempt_id")

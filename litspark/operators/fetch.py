@@ -35,7 +35,8 @@ from litspark.functions import host_of, non_blank
 class Request:
     """One HTTP request: method, URL, query parameters or a JSON body, and a timeout.
 
-    ``given`` is what the requested row brought for the transport, such as an answer kept earlier.
+    ``given`` is what the requested row brought for the transport, such as an answer kept earlier;
+    ``attempt`` counts the tries of one client for one document.
     """
 
     url: str
@@ -45,6 +46,7 @@ class Request:
     timeout: float = 60.0
     headers: dict = field(default_factory=dict)
     given: object = None
+    attempt: int = 1
 
 
 @dataclass
@@ -340,24 +342,26 @@ def fetch_documents(
     the first gets ``primary_attempts`` tries (``wait_seconds`` apart; a non-PDF body
     counts as a failed try), each fallback one try, and the first accepted response
     ends the task.  Tasks are spread by host plus a salt of the URL, so one large
-    host is split over ``host_salt`` tasks instead of landing in one.
+    host is split over ``host_salt`` tasks instead of landing in one.  A column ``given`` of
+    ``tasks`` goes to the transport with each request.
     """
     n = partitions or max(1, tasks.sparkSession.sparkContext.defaultParallelism)
     order = list(transports)
     salt = F.pmod(F.xxhash64("url"), F.lit(host_salt))
-    spread = tasks.select("paperId", "url").repartition(n, host_of(F.col("url")), salt)
+    given = F.col("given") if "given" in tasks.columns else F.lit(None).cast("string").alias("given")
+    spread = tasks.select("paperId", "url", given).repartition(n, host_of(F.col("url")), salt)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         clients, numbers = {name: transports[name]() for name in order}, ArrivalNumbers()
         for pdf in frames:
-            for pid, url in zip(pdf["paperId"], pdf["url"]):
+            for pid, url, own in zip(pdf["paperId"], pdf["url"], pdf["given"]):
                 done = False
                 for i, name in enumerate(order):
                     tries = primary_attempts if i == 0 else 1
                     for attempt in range(1, tries + 1):
                         t = _now()
                         try:
-                            resp = clients[name](Request(url, timeout=30.0))
+                            resp = clients[name](Request(url, timeout=30.0, given=own, attempt=attempt))
                         except Exception as e:
                             resp = Response(None, error=f"{type(e).__name__}: {e}")
                         ctype = (resp.headers or {}).get("Content-Type")

@@ -12,10 +12,11 @@ import logging
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litspark.operators import download, enrich, harvest, scoring, tei
+from litspark.operators.rounds import Service, fetch_documents
 from litspark.plans.select import SelectInputs
 from litspark.session import ensure_checkpoint_dir, read_table
 from litspark.sinks import writers
@@ -69,6 +70,25 @@ def run_download(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str
     return paths
 
 
+def fetch_and_store(manifest: DataFrame, stored: DataFrame, hosts: Service, out_dir: str, earlier: DataFrame | None = None) -> dict[str, str]:
+    """Fetch the documents of a manifest into a new log, store the accepted ones and report failures.
+
+    ``hosts`` answers the document requests (see ``rounds.fetch_documents``).  A call that was
+    stopped goes on from the log in ``out_dir``.
+    """
+    download.require_rows(download.clean_manifest(manifest))
+    paths = {k: os.path.join(out_dir, k) for k in ("log", "outcomes", "documents", "failures_csv", "failures_ids")}
+    own = writers.written_before(manifest.sparkSession, paths["documents"], "file_name string")
+    planned = download.planned_downloads(manifest, stored)
+    attempts = fetch_documents(download.documents_to_fetch(planned), hosts, paths["log"], earlier)
+    writers.write_table(download.outcomes_of(planned, attempts), paths["outcomes"])
+    outcomes = manifest.sparkSession.read.parquet(paths["outcomes"])
+    documents = download.stored_documents(outcomes, attempts).join(own, "file_name", "left_anti")
+    writers.write_documents(documents, paths["documents"])
+    writers.write_failures(download.failure_records(outcomes), paths["failures_csv"], paths["failures_ids"])
+    return paths
+
+
 def run_parse(spark: SparkSession, tables_dir: str, out_dir: str, **options) -> dict[str, str]:
     """Write one text per TEI document and a table of the documents that failed."""
     docs = tei.require_documents(tei.scan_tei_files(read_table(spark, tables_dir, "tei_files")))
