@@ -30,6 +30,7 @@ from litspark.functions.text import (
     strip_ws,
     target_file_name,
     text_file_name,
+    title_key,
 )
 
 __all__ = [
@@ -56,4 +57,5 @@ __all__ = [
     "strip_ws",
     "target_file_name",
     "text_file_name",
+    "title_key",
 ]

@@ -119,6 +119,17 @@ def target_file_name(title, paper_id) -> Column:
     return F.concat(F.when(t != "", from_title).otherwise(_c(paper_id)), F.lit(".pdf"))
 
 
+def title_key(title) -> Column:
+    """What titles that differ in case, punctuation and spacing only have in common; NULL when nothing is left.
+
+    Case is folded in full, so that 'ß' equals 'ss'; accents count.  Upper case after lower case
+    folds all letters but the dotless i, which is set aside as a private character meanwhile.
+    """
+    aside = F.translate(_c(title), "ı\ue000", "\ue000 ")
+    words = F.regexp_replace(F.upper(F.lower(aside)), r"[^\p{L}\p{N}\x{e000}]+", " ")
+    return F.nullif(F.trim(words), F.lit(""))
+
+
 def text_file_name(path) -> Column:
     """Output text name of a TEI file: its last segment without the TEI/XML ending, plus .txt."""
     name = F.regexp_extract(_c(path), r"([^/]*)$", 1)

@@ -342,11 +342,13 @@ def candidates_from_hit_files(hit_files: DataFrame) -> DataFrame:
 
     ``hit_files`` comes from ``sources.files.read_harvest_csv`` (with ``_file`` and
     ``_line`` taken at the scan).  Row numbers come from ``row_numbers``, so no
-    single task sorts the hits.
+    single task sorts the hits.  A text file can't tell an empty text from a missing one;
+    both give NULL.
     """
     from litspark.operators.ordering import row_numbers
 
-    c = canonicalize_columns(hit_files)
+    filled = [F.nullif(F.col(n), F.lit("")).alias(n) if t == "string" else F.col(n) for n, t in hit_files.dtypes]
+    c = canonicalize_columns(hit_files.select(filled))
     rank = F.coalesce(_rank(F.col("mode"), PRECISE_FIRST), F.lit(3))
     numbered = row_numbers(c.withColumn("_rank", rank), [F.col("_rank"), F.col("_file"), F.col("_line")], "_prov_csv_row")
     return numbered.select(*CANDIDATE_COLUMNS)

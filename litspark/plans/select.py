@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from litspark.operators import enrich, harvest
+from litspark.operators import enrich, harvest, works
 from litspark.session import ensure_checkpoint_dir, read_table
 
 # Timestamp stamped on enrichment summaries unless the caller gives one.
@@ -185,3 +185,16 @@ def enrichment_stats(spark: SparkSession, tables_dir: str, as_of: datetime = STA
     """One summary row of the enrichment: rows, IDs requested and matched, authors, weights."""
     s = SelectInputs(spark, tables_dir)
     return enrich.enrichment_stats(s.candidates, s.dataset, s.fields, as_of)
+
+
+def unique_works(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidate papers that are one work under several IDs, so that each is screened once."""
+    s = SelectInputs(spark, tables_dir)
+    return works.unique_works(s.candidates, s.fields)
+
+
+def bibliography_ris(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The candidate papers as RIS records for a reference manager."""
+    s = SelectInputs(spark, tables_dir)
+    matched = enrich.enriched_dataset(s.candidates, s.fields.drop("_author_ids", "raw_doi"))
+    return works.ris_records(matched, works.author_names(enrich.author_key_slots(s.fields), s.latest_authors))

@@ -15,10 +15,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litspark.operators import download, enrich, harvest, scoring, tei
+from litspark.functions import text_file_name
+from litspark.operators import download, enrich, harvest, scoring, tei, works
 from litspark.operators.rounds import Service, fetch_documents
 from litspark.plans.select import SelectInputs
-from litspark.session import ensure_checkpoint_dir, read_table
+from litspark.session import ensure_checkpoint_dir, read_table, work_dir
 from litspark.sinks import writers
 
 log = logging.getLogger(__name__)
@@ -100,6 +101,49 @@ def run_parse(spark: SparkSession, tables_dir: str, out_dir: str, **options) ->
     return paths
 
 
+def run_review(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """From candidates to clean text: a manifest of all papers, their stored documents and their texts.
+
+    ``corpus`` has one row per paper: its first candidate row and title, the address and outcome
+    of its document (``no_url`` without an address), and its text when there is one.  A second
+    run into the same folder stores no document twice.
+    """
+    tables = {n: read_table(spark, tables_dir, n) for n in ("fetch_attempts", "stored_pdfs", "tei_files")}
+    paths = {k: os.path.join(out_dir, k) for k in ("manifest", "outcomes", "documents", "failures_csv", "failures_ids", "texts", "corpus")}
+    papers = works.first_rows(SelectInputs(spark, tables_dir).dataset)
+    writers.write_table(papers.select("paperId", "open_access_pdf_url", "title", F.col("_prov_csv_row").alias("row_idx")), paths["manifest"])
+    manifest = spark.read.parquet(paths["manifest"])
+
+    with_url = manifest.where("open_access_pdf_url is not null")
+    writers.write_table(download.download_outcomes(with_url, tables["fetch_attempts"], tables["stored_pdfs"]), paths["outcomes"])
+    outcomes = spark.read.parquet(paths["outcomes"])
+    own = writers.written_before(spark, paths["documents"], "file_name string")
+    documents = download.stored_documents(outcomes, tables["fetch_attempts"]).join(own, "file_name", "left_anti")
+    writers.write_documents(documents, paths["documents"])
+    writers.write_failures(download.failure_records(outcomes), paths["failures_csv"], paths["failures_ids"])
+
+    # Only the documents that are there are parsed; of several files of one name the first that has no error counts.
+    there = outcomes.where("outcome in ('stored', 'skipped')").select(F.regexp_replace("file_name", r"\.pdf$", ".txt").alias("name")).distinct()
+    files = tei.scan_tei_files(tables["tei_files"]).withColumn("name", text_file_name(F.col("path"))).join(there, "name", "left_semi")
+    texts = tei.document_text(tei.extract(files.select("path", "content"))).where("error is null")
+    writers.write_texts(texts.groupBy("file_name").agg(F.min_by("text", "path").alias("text")), paths["texts"])
+
+    found = spark.read.parquet(paths["texts"]).withColumn("file_name", F.regexp_replace("file_name", r"\.txt$", ".pdf"))
+    judged = outcomes.select("row_idx", "file_name", "outcome").join(found, "file_name", "left")
+    judged = judged.withColumn("text", F.when(F.col("outcome") != "failed", F.col("text")))
+    corpus = manifest.join(judged, "row_idx", "left").select(
+        "paperId", F.col("row_idx").alias("first_row"), "title", F.col("open_access_pdf_url").alias("url"),
+        "file_name", F.coalesce("outcome", F.lit("no_url")).alias("outcome"), "text",
+    )
+    writers.write_table(corpus, paths["corpus"])
+    return paths
+
+
+def review_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per candidate paper with the outcome of its download and its text, in a new folder."""
+    return spark.read.parquet(run_review(spark, tables_dir, work_dir(spark, "review"))["corpus"])
+
+
 def run_scoring(spark: SparkSession, tables_dir: str, out_dir: str, k: int = 50) -> dict[str, str]:
     """Write the ranked top k with the weights used."""
     from litspark.plans.scoring import METRICS_AS_OF
