@@ -4,28 +4,36 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from litspark.operators import enrich, harvest, works
-from litspark.session import ensure_checkpoint_dir, read_table
+from litspark.session import ensure_checkpoint_dir, read_table, work_dir
+from litspark.sinks.versions import VersionedTable
 
 # Timestamp stamped on enrichment summaries unless the caller gives one.
 STATS_AS_OF = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
 
+# The tables of lookup responses.
+RESPONSES = ("paper_responses", "author_responses", "reference_responses")
+
+
 class SelectInputs:
     """The shared intermediate tables of one select run, built lazily once.
 
     The candidate table and the typed fields of the current papers feed several branches
     of the enrichment (dataset, citing years, status, statistics).  They are written once
     to the shared checkpoint folder, so no branch parses pages and responses again.  Jobs
-    with a single branch set ``materialize`` to False and store nothing.
+    with a single branch set ``materialize`` to False and store nothing.  With ``fetched``, a
+    condition, only the lookup responses that meet it are read.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool = True):
+    def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool = True, fetched: Column | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.materialize = materialize
+        self.fetched = fetched
         self._cache: dict[str, DataFrame] = {}
 
     def _stored(self, df: DataFrame) -> DataFrame:
@@ -40,7 +48,11 @@ class SelectInputs:
         return self._cache[name]
 
     def table(self, name: str) -> DataFrame:
-        return self._get("t:" + name, lambda: read_table(self.spark, self.tables_dir, name))
+        def read() -> DataFrame:
+            rows = read_table(self.spark, self.tables_dir, name)
+            return rows if self.fetched is None or name not in RESPONSES else rows.where(self.fetched)
+
+        return self._get("t:" + name, read)
 
     @property
     def candidates(self) -> DataFrame:
@@ -198,3 +210,50 @@ def bibliography_ris(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = SelectInputs(spark, tables_dir)
     matched = enrich.enriched_dataset(s.candidates, s.fields.drop("_author_ids", "raw_doi"))
     return works.ris_records(matched, works.author_names(enrich.author_key_slots(s.fields), s.latest_authors))
+
+
+# What a paper's history tells, apart from its validity.
+HISTORY_COLUMNS = [
+    "citation_count", "abstract", "external_ids", "doi", "is_open_access", "open_access_pdf_url", "journal_pages_range",
+    "pages_total", "references_count", "_max_cited_year", "authors_hindex_list", "mean_author_hindex",
+]
+
+
+def _month(at: Column) -> Column:
+    """First day of the UTC month of a timestamp."""
+    return F.trunc(F.to_utc_timestamp(at, F.current_timezone()), "month")
+
+
+def publish_months(spark: SparkSession, tables_dir: str, table: VersionedTable) -> list[int]:
+    """Publish the enriched dataset once for every month in which responses were fetched.
+
+    Version 202605 knows the responses up to the end of May 2026.  Versions that exist stay as they are.
+    """
+    months = None
+    for name in RESPONSES:
+        found = read_table(spark, tables_dir, name).select(_month(F.col("fetched_at")).alias("month")).distinct()
+        months = found if months is None else months.union(found)
+    months = sorted(r["month"] for r in months.distinct().collect())
+    for month in months:
+        known = SelectInputs(spark, tables_dir, fetched=_month(F.col("fetched_at")) <= F.lit(month))
+        table.publish_once(lambda: known.dataset, month.year * 100 + month.month)
+    return [m.year * 100 + m.month for m in months]
+
+
+def paper_history(table: VersionedTable, versions: list[int]) -> DataFrame:
+    """Each paper's values with the months from and to which they hold; the latest have no end."""
+    values, history = F.struct(*HISTORY_COLUMNS), None
+    for version in versions:
+        month = F.make_date(F.lit(version // 100), F.lit(version % 100), F.lit(1))
+        state = works.first_rows(table.read(version)).select("paperId", month.alias("valid_from"), values.alias("v"))
+        history = state if history is None else history.union(state)
+    by_time = Window.partitionBy("paperId").orderBy("valid_from")
+    before = F.lag(F.struct("v")).over(by_time)
+    changed = history.withColumn("new", before.isNull() | ~F.col("v").eqNullSafe(before["v"])).where("new")
+    return changed.select("paperId", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"), "v.*")
+
+
+def dataset_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dataset published month by month into a new table, as the history of each paper."""
+    table = VersionedTable(spark, work_dir(spark, "dataset-versions"))
+    return paper_history(table, publish_months(spark, tables_dir, table))

@@ -15,6 +15,10 @@ from litspark.streaming import fetch_outcomes, paper_upsert, tei_text
 from litspark.streaming.common import stream_table
 
 
+# Files of a micro-batch of a merge, whose cost is mostly per batch.
+FILES_PER_BATCH = 1_000
+
+
 def _dirs(spark: SparkSession, purpose: str, work: str | None) -> tuple[str, str]:
     base = work or work_dir(spark, purpose)
     return os.path.join(base, "table"), os.path.join(base, "checkpoint")
@@ -23,7 +27,7 @@ def _dirs(spark: SparkSession, purpose: str, work: str | None) -> tuple[str, str
 def stream_paper_upsert(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The current paper table after streaming the lookup log through keyed upserts."""
     out, ck = _dirs(spark, "paper_upsert", work)
-    return paper_upsert.run_paper_upsert(spark, stream_table(spark, tables_dir, "paper_responses"), out, ck)
+    return paper_upsert.run_paper_upsert(spark, stream_table(spark, tables_dir, "paper_responses", FILES_PER_BATCH), out, ck)
 
 
 def stream_fetch_outcomes(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:

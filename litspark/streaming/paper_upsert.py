@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from litspark.functions import json_string, parse_object
 from litspark.operators.enrich import PAPER_FIELDS
-from litspark.streaming.common import append_to_changelog, run_to_end
-
-_OUT = "paperId string, seq long, fetched_us long, record string"
-_STATE = "seq long"
+from litspark.sinks.versions import KeyedTable
+from litspark.streaming.common import run_to_end
 
 
 def usable_responses(responses: DataFrame) -> DataFrame:
@@ -25,43 +19,16 @@ def usable_responses(responses: DataFrame) -> DataFrame:
         F.when(json_string(v, "$.paperId") != "", json_string(v, "$.paperId")),
         F.when(json_string(v, "$.paper.paperId") != "", json_string(v, "$.paper.paperId")),
     )
-    return parsed.select(
-        key.alias("paperId"), "seq", F.unix_micros("fetched_at").alias("fetched_us"), "record"
-    ).where(F.col("paperId").isNotNull())
-
-
-def _upsert(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    best = pdf.iloc[int(pdf["seq"].to_numpy().argmax())]
-    if state.exists and int(best["seq"]) <= state.get[0]:
-        return
-    state.update((int(best["seq"]),))
-    yield pd.DataFrame(
-        {
-            "paperId": [key[0]],
-            "seq": [int(best["seq"])],
-            "fetched_us": [int(best["fetched_us"])],
-            "record": [best["record"]],
-        }
-    )
-
-
-def upsert_changes(responses: DataFrame) -> DataFrame:
-    """Stream of upserts: a row whenever a key's response has a higher seq than stored."""
-    return usable_responses(responses).groupBy("paperId").applyInPandasWithState(
-        _upsert, _OUT, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def current_papers(changelog: DataFrame) -> DataFrame:
-    """The keyed table: the highest-seq upsert per paperId."""
-    latest = F.max_by(F.struct("seq", "fetched_us", "record"), F.col("seq")).alias("r")
-    return changelog.groupBy("paperId").agg(latest).select(
-        "paperId", F.col("r.seq").alias("seq"), F.timestamp_micros("r.fetched_us").alias("fetched_at"), F.col("r.record").alias("record")
-    )
+    return parsed.select(key.alias("paperId"), "seq", "fetched_at", "record").where(F.col("paperId").isNotNull())
 
 
 def run_paper_upsert(spark: SparkSession, responses_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Process everything available, then return the current keyed table."""
-    run_to_end(append_to_changelog(upsert_changes(responses_stream), out_dir, checkpoint_dir))
-    return current_papers(spark.read.parquet(out_dir))
+    """Merge everything available into the keyed table in ``out_dir``, then return its rows, one per paper.
+
+    Each micro-batch becomes a version numbered by its ID, so a batch that is delivered again
+    after a stop changes nothing.
+    """
+    table = KeyedTable(spark, out_dir, "paperId", "seq")
+    merged = usable_responses(responses_stream).writeStream.foreachBatch(table.merge)
+    run_to_end(merged.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    return table.compacted()
