@@ -171,14 +171,11 @@ def search_by_spec(corpus: DataFrame, raw_hits: DataFrame, specs: list[dict]) ->
     rows).  Each spec becomes one condition column; matching specs are emitted
     per paper with ``explode``, so no join against the spec table is needed.
     """
-    facets = (
-        raw_hits.where(F.col("paperId").isNotNull())
-        .groupBy("paperId")
-        .agg(
-            F.array_distinct(F.flatten(F.collect_list(F.coalesce("fieldsOfStudy", F.array().cast("array<string>"))))).alias("_fields"),
-            F.array_distinct(F.flatten(F.collect_list(F.coalesce("publicationTypes", F.array().cast("array<string>"))))).alias("_types"),
-        )
-    )
+    listed = lambda column, kind: F.transform(F.coalesce(column, F.array().cast("array<string>")), lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("value")))
+    values = F.explode(F.concat(listed("fieldsOfStudy", "field"), listed("publicationTypes", "type")))
+    distinct = raw_hits.where(F.col("paperId").isNotNull()).select("paperId", values.alias("v")).distinct()
+    of_kind = lambda kind: F.collect_list(F.when(F.col("v.kind") == kind, F.col("v.value")))
+    facets = distinct.groupBy("paperId").agg(of_kind("field").alias("_fields"), of_kind("type").alias("_types"))
     c = corpus.join(facets, "paperId", "left")
     compiled: dict[str, Column] = {}
     entries = []

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litspark.operators import harvest, search
+from litspark.operators import word_index as positions
+from litspark.operators.word_index import candidate_papers
 from litspark.plans.select import SelectInputs
 
 # Facet parameters of the default facet filter.
@@ -38,8 +40,20 @@ def search_text(spark: SparkSession, tables_dir: str, spec_id: int = SEARCH_SPEC
     return search.search_text(search.paper_corpus(s.latest_papers), row["query"])
 
 
-def search_by_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every (spec, paper) pair where the paper matches the spec's query, years and facets."""
+def search_by_spec(spark: SparkSession, tables_dir: str, index: DataFrame | None = None) -> DataFrame:
+    """Every (spec, paper) pair where the paper matches the spec's query, years and facets.
+
+    With a stored ``index`` (see ``word_index``), only papers that hold a rare word of a search
+    string are matched against it.
+    """
     s = SelectInputs(spark, tables_dir)
-    raw = harvest.read_raw_pages(s.table("search_pages"))
-    return search.search_by_spec(search.paper_corpus(s.latest_papers), raw, _spec_rows(s))
+    raw, specs = harvest.read_raw_pages(s.table("search_pages")), _spec_rows(s)
+    papers = s.latest_papers
+    if index is not None:
+        papers = papers.join(candidate_papers(index, [r["query"] for r in specs]), "paperId", "left_semi")
+    return search.search_by_spec(search.paper_corpus(papers), raw, specs)
+
+
+def word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of the harvested papers with its positions in each."""
+    return positions.word_index(search.paper_corpus(SelectInputs(spark, tables_dir, materialize=False).latest_papers))

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litspark.functions import text_file_name
-from litspark.operators import download, enrich, harvest, scoring, tei, works
+from litspark.operators import download, enrich, harvest, review, scoring, tei, works
 from litspark.operators.rounds import Service, fetch_documents
 from litspark.plans.select import SelectInputs
 from litspark.session import ensure_checkpoint_dir, read_table, work_dir
+from litspark.settings import ScoringSettings
 from litspark.sinks import writers
 
 log = logging.getLogger(__name__)
@@ -144,14 +145,21 @@ def review_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(run_review(spark, tables_dir, work_dir(spark, "review"))["corpus"])
 
 
-def run_scoring(spark: SparkSession, tables_dir: str, out_dir: str, k: int = 50) -> dict[str, str]:
-    """Write the ranked top k with the weights used."""
+def review_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records found, duplicates, works screened, documents sought and retrieved, texts obtained."""
+    s = SelectInputs(spark, tables_dir)
+    return review.review_flow(s.candidates, works.unique_works(s.candidates, s.fields), review_corpus(spark, tables_dir))
+
+
+def run_scoring(spark: SparkSession, tables_dir: str, out_dir: str, settings: ScoringSettings = ScoringSettings()) -> dict[str, str]:
+    """Write the ranked top of the list and the stability of all ranks, with the weights used."""
     from litspark.plans.scoring import METRICS_AS_OF
 
     ensure_checkpoint_dir(spark)
     s = SelectInputs(spark, tables_dir)
     metrics = scoring.paper_metrics(s.dataset, METRICS_AS_OF).checkpoint(eager=True)
-    ranked = scoring.rank_papers(scoring.clip_normalize(metrics), s.dataset, k)
-    path = os.path.join(out_dir, "ranked")
-    writers.write_ranked(ranked, enrich.WEIGHTS, path)
-    return {"ranked": path}
+    clipped = scoring.clip_normalize(metrics, lo_q=settings.clip_low, hi_q=settings.clip_high).checkpoint()
+    paths = {k: os.path.join(out_dir, k) for k in ("ranked", "stability")}
+    writers.write_ranked(scoring.rank_papers(clipped, s.candidates, settings.top_k, settings.weights), settings.weights, paths["ranked"])
+    writers.write_ranked(scoring.rank_stability(clipped, settings.weights, settings.top_k), settings.weights, paths["stability"])
+    return paths

@@ -89,8 +89,8 @@ def test_choose_manifest(spark):
     a = spark.createDataFrame([("x",)], "other string")
     b = spark.createDataFrame([("p", "u")], "` paperId ` string, `open_access_pdf_url ` string")
     c = spark.createDataFrame([("q", "v")], "paperId string, open_access_pdf_url string")
-    assert files.choose_manifest({"a": a, "b": b, "c": c}, "c").first()["paperId"] == "q"
-    assert files.choose_manifest({"a": a, "b": b, "c": c}, "a").first()["paperId"] == "p"
+    assert files.choose_manifest({"a": a, "b": b, "c": c}, "c") == "c"
+    assert files.choose_manifest({"a": a, "b": b, "c": c}, "a") == "b"
     import pytest
 
     with pytest.raises(ValueError):
