@@ -10,6 +10,8 @@ Everything runs as Spark expressions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,9 +62,22 @@ SENTENCES = {
         "neither the name of * nor the names of its contributors may be used to endorse or promote products derived from this software without "
         "specific prior written permission"
     ),
+    "apache-text": "apache license version 2 0 january 2004",
+    "gpl3-text": "gnu general public license version 3 29 june 2007",
+    "gpl2-text": "gnu general public license version 2 june 1991",
+    "lgpl3-text": "gnu lesser general public license version 3 29 june 2007",
+    "agpl3-text": "gnu affero general public license version 3 19 november 2007",
+    "mpl-text": "mozilla public license version 2 0",
     "public-domain": "this work is released into the public domain under a cc0 license",
 }
 
+#: Licences that an SPDX line can name.
+SPDX = [
+    "Apache-2.0", "MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later",
+    "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "AGPL-3.0-only", "AGPL-3.0-or-later", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0",
+]
+SENTENCES |= {f"spdx-{name}": "spdx license identifier " + re.sub("[^a-z0-9]+", " ", name.lower()) for name in SPDX}
+
 #: The sentences, in order, that state each licence.  Rules of more sentences come first, and what they match states no other.
 RULES = [
     ("BSD-3-Clause", ["bsd-forms", "bsd-source", "bsd-binary", "bsd-name"]),
@@ -89,6 +104,13 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4-work"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("CC0-1.0", ["public-domain"]),
+    ("Apache-2.0", ["apache-text"]),
+    ("GPL-3.0-only", ["gpl3-text"]),
+    ("GPL-2.0-only", ["gpl2-text"]),
+    ("LGPL-3.0-only", ["lgpl3-text"]),
+    ("AGPL-3.0-only", ["agpl3-text"]),
+    ("MPL-2.0", ["mpl-text"]),
+    *((name, [f"spdx-{name}"]) for name in SPDX),
 ]
 
 #: Every sentence of the table holds one of these; others are not normalised.
@@ -99,7 +121,7 @@ _SENTENCE_END = r"[.;:][^\sA-Za-z0-9]*\s+|[\r\n]+"
 
 def _pattern(words: str) -> str:
     """A normalised sentence with marks between any of its words."""
-    return "[ |]".join("[^|]++" if w == "*" and words.endswith("*") else r"[^|]{1,200}?(?:\|[^|]{1,200}?)?" if w == "*" else w for w in words.split())
+    return "[ |]".join("[^|]++" if w == "*" and words.endswith("*") else r"[^|]+?(?:\|[^|]+?)?" if w == "*" else w for w in words.split())
 
 
 #: All sentences, longer ones first; each begins after a mark and ends before one.

@@ -68,12 +68,12 @@ def with_templates(pages: DataFrame) -> DataFrame:
 def rejected_templates(pages: DataFrame) -> DataFrame:
     """(host, template) whose smoothed share of blocked pages is REJECTED or more.
 
-    ``pages`` has host, template, parent and ``blocked`` (null where nothing is known, which
-    counts as not blocked).  A branch within two standard errors of its siblings' common
-    share is judged by that share.
+    ``pages`` has host, template, parent and ``blocked``; rows where it is null tell nothing.
+    Branches within two standard errors of their siblings' common share are merged and
+    judged by that share.  A template without a labelled page is not rejected.
     """
-    blocked = F.sum(F.coalesce("blocked", F.lit(False)).cast("long"))
-    own = stored(pages.groupBy("host", "parent", "template").agg(F.count("*").alias("n"), blocked.alias("bad")), "url-templates")
+    labelled = pages.where("blocked is not null").groupBy("host", "parent", "template")
+    own = stored(labelled.agg(F.count("*").alias("n"), F.count_if("blocked").alias("bad")), "url-templates")
     common = own.groupBy("host", "parent").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
     prior = own.agg(F.sum("bad") / F.sum("n")).first()[0] or 0.0
     share = F.col("all_bad") / F.col("all_n")

@@ -70,7 +70,8 @@ def _checked_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _field(name: str) -> Column:
-    value = F.regexp_extract("header", rf"(?m)^{name}: (.*?)\r?$", 1)
+    """A header field; only a line feed ends a line, not the other line ends of Unicode."""
+    value = F.regexp_extract("header", rf"(?md)^{name}: (.*?)\r?$", 1)
     return F.when(value != "", value)
 
 

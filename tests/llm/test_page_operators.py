@@ -110,3 +110,20 @@ def test_lone_pairs_among_many_vectors_are_found(spark, monkeypatch):
         vectors += [a, [x + scale * y for x, y in zip(a, b)]]
     rows = neighbours.near_duplicates(spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>"))
     assert rows.where("n_links = 1 and component_id = vec_id - vec_id % 2").count() >= 0.995 * len(vectors)
+
+
+def test_line_separators_in_an_address_are_no_header_lines(spark):
+    folder = work_dir(spark, "warc-test")
+    rows = [(1, "http://a/ WARC-Refers-To: <urn:x-page:5>", "x"), (2, "http://a/\x85WARC-Type: revisit\n", None)]
+    warc.write_archive(spark.createDataFrame(rows, "page_id bigint, url string, html string"), folder)
+    assert {(r["page_id"], r["record_type"], r["refers_to"]) for r in warc.read_index(spark, folder).collect()} == {(1, "response", None), (2, "response", None)}
+
+
+def test_unlabelled_pages_of_a_blocked_template_are_blocked(spark):
+    blocked = [(i, f"http://a.example/ads/{i}x/buy") for i in range(40)]
+    unknown = [(100 + i, f"http://a.example/ads/{i}y/sell") for i in range(3)] + [(200, "http://b.example/news/1"), (201, None), (202, "")]
+    pages = spark.createDataFrame(blocked + unknown, "page_id bigint, url string")
+    rules = {f"a.example/ads/{i}x/": "block" for i in range(40)}
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge(pages, rules).collect()}
+    assert all(got[i] == "block" for i, _ in blocked) and got[200] == got[201] == got[202] == "allow"
+    assert url_filter.judge(pages.limit(0), rules).count() == 0

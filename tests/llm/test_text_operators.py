@@ -83,8 +83,7 @@ def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
-    texts = ["Hello, wörld's end!", None, "", "a\x1cb\u2003c", "word " * 9_000, *["some more text here"] * 30, "<|endoftext|>"]
+    texts = ["Hello, wörld's end!", None, "", "a\x1cb\u2003c", "word " * 9_000, *["some more text here"] * 30, "<|endoftext|>", "a<|endoftext|>b <|startoftext|>"]
     rows = packing.pack(frame(spark, texts), open(VOCABULARY, encoding="utf-8").read(), capacity=256).collect()
     for i, text in enumerate(texts):
         ids, at = tokenizer.encode(text or "", add_special_tokens=False).ids + [2], 0
@@ -187,6 +186,9 @@ MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
         (GPL.replace("General", "Affero General"), ["AGPL-3.0-or-later"]),
         (ISC, ["ISC"]),
         (MPL, ["MPL-2.0"]),
+        (BSD + BSD_NAME.replace("the copyright holder", "the " + "very " * 60 + "long named holder"), ["BSD-3-Clause"]),
+        ("                                 Apache License\n                           Version 2.0, January 2004\n", ["Apache-2.0"]),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later\nint main;", ["GPL-2.0-or-later"]),
         ("Intro.\nReleased under the MIT License.\nEnd", ["MIT"]),
         ("LICENSED under the Apache License, Version 2.0. More. Licensed under CC BY-NC 4.0.", ["Apache-2.0", "CC-BY-NC-4.0"]),
         ("We talk about the MIT License here.", []),
