@@ -6,7 +6,11 @@ import json
 import urllib.request
 import urllib.response
 
+import pytest
+
 from litspark.operators import download, enrich, fetch, harvest
+from litspark.plans import harvest as harvest_job
+from litspark.session import work_dir
 
 HOST = "https://library.example.net/files/"
 
@@ -187,3 +191,29 @@ def test_http_client_sends_requests_and_returns_error_answers():
     assert (got.status, got.body) == (200, b"GET /a?x=1&q=b+c ")
     got = client(fetch.Request("http://s/busy", json_body={"ids": ["a"]}, method="POST"))
     assert (got.status, got.body, got.headers["Retry-After"]) == (429, b'POST /busy {"ids": ["a"]}', "3")
+
+
+def test_harvest_job_over_clients_goes_on_after_a_stop(spark):
+    specs = spark.createDataFrame([(1, "BROAD", "http://s/search", "q", "2020-2021", "CS", None, "paperId", 1, {})], SPECS)
+    runs = spark.createDataFrame([(7, 1)], "run_id long, spec_id long")
+
+    def services(papers_url):
+        def papers(ids):
+            if papers_url is None:
+                raise ConnectionError("stopped")
+            return fetch.lookup_batches(ids, library(), papers_url, "paperId", sleep=lambda s: None)
+
+        return harvest_job.Services(
+            search=lambda open_runs: fetch.harvest_search(open_runs, library(), sleep=lambda s: None),
+            papers=papers,
+            authors=lambda ids: fetch.lookup_batches(ids, library(), "http://s/authors", "hIndex", sleep=lambda s: None),
+            references=lambda ids: fetch.lookup_references(ids, library(), "http://s/{paper_id}/references", sleep=lambda s: None),
+        )
+
+    out = work_dir(spark, "harvest-job")
+    with pytest.raises(ConnectionError):
+        harvest_job.harvest_to_dataset(spark, runs, specs, services(None), out)
+    paths = harvest_job.harvest_to_dataset(spark, runs, specs, services("http://s/papers"), out)
+    rows = spark.read.parquet(paths["dataset"]).orderBy("_prov_csv_row").collect()
+    assert [(r["paperId"], r["citation_count"], r["_max_cited_year"], r["mean_author_hindex"]) for r in rows] == [(f"p{i}", 3, 2011, 7.0) for i in range(3)]
+    assert spark.read.parquet(paths["ledger"]).first()["completed"]
