@@ -2,14 +2,18 @@
 
 Markup is stripped so that every block element gives a line.  Sums of text length over a
 window of lines surge where the article begins and dive where it ends; the lines between
-are kept.  Article elements that hold most of them give the exact bounds.  Elements that are furniture by their name, role or class count as an empty line.
+are kept.  Article elements that hold most of them give the exact bounds.  Elements that are
+furniture by their name, role or class count as an empty line.  A class that only mentions
+furniture is weak evidence: it never removes an element that holds most of the page's text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -20,18 +24,20 @@ WINDOW, SURGE = 3, 86
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|math|iframe|object|select|textarea|button|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|svg|annotation|annotation-xml|iframe|object|select|textarea|button|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*+)>"
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=\"'>/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
-#: Names such as has-sidebar tell what stands beside an element.
-_LAYOUT = re.compile(r"\b(?:has|with|no|without)[-_][a-z_-]+")
+#: Names such as has-sidebar or comments-open tell what stands beside an element or how it is set.
+_LAYOUT = re.compile(r"(?<![a-z_-])(?:has|with|no|without)[-_][a-z_-]+|[a-z_-]+[-_](?:open|closed|enabled|disabled|allowed|on|off)(?![a-z_-])")
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements of formulas, whose text runs on in its line.
+INLINE |= set("math merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
 
@@ -59,6 +65,9 @@ FURNITURE_WORDS = set(
     "footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
     "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that leave a name such as comment-list or site-footer as telling as comment or footer.
+PARTS = set("area bar block body bottom box buttons container content global inner item left link links list main page primary right secondary section site slot thread top wrap wrapper".split())
+WEAK, STRONG = 1, 2
 
 
 @dataclass
@@ -71,20 +80,26 @@ class _Element:
     last: int | None = None
 
 
-def _is_furniture(element: _Element, in_article: bool) -> bool:
-    """Whether name, role, class, identifier or hiding mark the element as something beside the article."""
+def _furniture(element: _Element, in_article: bool) -> int:
+    """How surely name, role, class, identifier or hiding mark the element as something beside the article: 0, WEAK or STRONG."""
     if element.name in ("html", "body"):
-        return False
+        return 0
     if element.name in FURNITURE or element.name == "header" and not in_article:
-        return True
+        return STRONG
     if not element.attributes:
-        return False
-    if _HIDDEN.search(element.attributes):
-        return True
+        return 0
     values = {k.lower(): (a or b or c).lower() for k, a, b, c in _ATTRIBUTE.findall(element.attributes)}
-    marks = _LAYOUT.sub(" ", f"{values.get('class', '')} {values.get('id', '')}")
-    words = set(re.split(r"[^a-z]+", marks))
-    return values.get("role") in FURNITURE_ROLES or bool(words & FURNITURE_WORDS) or "header" in words and not in_article
+    names = f"{values.get('class', '')} {values.get('id', '')}".split()
+    hidden = any(values.get(k, "false") != "false" for k in ("hidden", "aria-hidden")) or "hidden" in names
+    if hidden or _NO_DISPLAY.search(values.get("style", "")) or values.get("role") in FURNITURE_ROLES:
+        return STRONG
+    found = 0
+    for name in _LAYOUT.sub(" ", " ".join(names)).split():
+        words = set(re.findall("[a-z]+", name))
+        telling = words & FURNITURE_WORDS or (set() if in_article else words & {"header"})
+        if telling:
+            found = max(found, STRONG if words <= telling | PARTS else WEAK)
+    return found
 
 
 def _parse(page: str) -> tuple[list[tuple[str, object]], list[_Element]]:
@@ -135,7 +150,20 @@ def _parse(page: str) -> tuple[list[tuple[str, object]], list[_Element]]:
 
 def _lines(parts: list[tuple[str, object]], elements: list[_Element]) -> list[tuple[str, int]]:
     """Each block's text and the number of the outermost article element around it, or 0; furniture gives an empty line."""
-    holders = {e.first for e in elements if e.name in ARTICLE and not _is_furniture(e, True)}
+    before = list(accumulate((len(value.strip()) if kind == "text" else 0 for kind, value in parts), initial=0))
+    length = lambda e: before[len(parts) if e.last is None else e.last] - before[e.first]
+    total, reached = before[-1], -1
+    for e in elements:
+        if e.first > reached and e.last is not None and _furniture(e, True) == STRONG:
+            total, reached = total - length(e), e.last
+
+    def skipped(e: _Element, in_article: bool) -> bool:
+        mark = _furniture(e, in_article)
+        return mark == STRONG or mark == WEAK and 2 * length(e) <= total
+
+    holders = [e.first for e in elements if e.name in ARTICLE and not skipped(e, True)]
+    holds_article = lambda e: (k := bisect_right(holders, e.first)) < len(holders) and holders[k] < e.last
+    starts = set(holders)
     lines, line, ends, k, article = [], [], [], 0, 0
 
     def end_line() -> None:
@@ -153,7 +181,7 @@ def _lines(parts: list[tuple[str, object]], elements: list[_Element]) -> list[tu
                 end_line()
             while ends and ends[-1] <= k:
                 ends.pop()
-        elif value.last is not None and _is_furniture(value, bool(ends)) and not any(value.first < a < value.last for a in holders):
+        elif value.last is not None and skipped(value, bool(ends)) and not holds_article(value):
             end_line()
             lines.append(("", article if ends else 0))
             k = value.last
@@ -161,7 +189,7 @@ def _lines(parts: list[tuple[str, object]], elements: list[_Element]) -> list[tu
             line.append(" ")
         elif value.name not in INLINE:
             end_line()
-            if value.first in holders:
+            if value.first in starts:
                 article += not ends
                 ends.append(len(parts) if value.last is None else value.last)
         k += 1
@@ -179,7 +207,8 @@ def main_text(page: str) -> str:
     sums = [sum(len(text) for text, _ in lines[i : i + WINDOW]) for i in range(len(lines))]
     if not any(sums):
         return ""
-    dense = [i for i, s in enumerate(sums) if s >= min(SURGE, max(sums))]
+    least = min(SURGE, max(sums))
+    dense = [i for i, s in enumerate(sums) if s >= least]
     start, end = dense[0], min(dense[-1] + WINDOW, len(lines))
     while start and lines[start - 1][0]:
         start -= 1

@@ -24,6 +24,12 @@ LONG = "A long enough sentence about something that happened in the town last we
         (f"<div><p>{LONG}<p>{LONG}</div><nav>n</nav><nav>n</nav><nav>n</nav><article class=card>More</article>", f"{LONG}\n{LONG}"),
         (f"<p>{LONG}</p><section id=comments>{f'<p>{LONG}' * 300}</section>", LONG),
         (f"<div id=comments>{'<b>' * 300}{LONG}</div><ul><li class=ad>Buy<li>{LONG}</ul>", LONG),
+        (f"<article class='post share-enabled'><p>{LONG}</article><ol class=comment-list><li>{LONG}</ol>", LONG),
+        (f"<div class='post comments-open'><p>{LONG}</div><div class='comments hidden'>{LONG}</div>", LONG),
+        (f"<div class='story overflow-hidden'><p>{LONG}</div><nav>n</nav><nav>n</nav><nav>n</nav><p>End.", LONG),
+        (f"<div class=sharing-economy><p>{LONG}</div><div class=related-stories>{LONG[:40]}</div>", LONG),
+        (f"<p>{LONG} <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>", f"{LONG} x=2"),
+        (f"<article>{LONG}</article><div class=menu>x</div>" * 3000, "\n".join([LONG] * 3000)),
     ],
 )
 def test_main_text(page, expected):
