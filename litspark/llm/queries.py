@@ -102,13 +102,13 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     rows = stored(rows, "personal-data")
     classifier = personal_data.fit(rows.select(F.explode("candidates.votes").alias("votes")))
-    secrets = personal_data.accepted(F.col("candidates"), F.col("base"), classifier)
+    learned = personal_data.accepted(F.col("candidates"), F.col("base"), classifier)
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return rows.select(
         "doc_id",
         *(F.size(f"base.{kind}").cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS),
         F.sha2(joined(personal_data.labelled(F.col("base"))), 256).alias("base_sha256"),
-        joined(personal_data.labelled(F.col("base"), secrets)).alias("spans"),
+        joined(personal_data.labelled(F.col("base"), learned)).alias("spans"),
     )
 
 

@@ -127,6 +127,39 @@ def test_personal_data_spans(spark):
     assert got[3]["masked"] is None
 
 
+# Everything announced below is made up for the test; each text stands beside what is personal in it.
+LABELLED = [
+    ("login anna, password: hunter2", ["hunter2"]),
+    ("Password is correcthorse.", ["correcthorse"]),
+    ("the pin: 4711 works", ["4711"]),
+    ("My SSN is 078-05-1120, keep it", ["078-05-1120"]),
+    ("api_key = 'zX9-kk'", ["zX9-kk"]),
+    ("Signed, Dr. Emma Miller", ["Emma Miller"]),
+    ("We met Thomas Weber there.", ["Thomas Weber"]),
+    ("My name is Zoltan Kovacs and", ["Zoltan Kovacs"]),
+    ("She lives at 221 Baker Street, London", ["221 Baker Street"]),
+    ("Adresse: Lindenstraße 12, 10969 Berlin", ["Lindenstraße 12, 10969 Berlin"]),
+    ("il habite 12 rue de Rivoli", ["12 rue de Rivoli"]),
+    ("The secret: it was never there at all", []),
+    ("chapter-2024-part-7 of version-2-0-11 in 1999", []),
+    ("A token of respect. The street was 300 metres long in 2020", []),
+    ("Mark my words, Paul", []),
+    ("", []),
+    (None, []),
+]
+
+
+def test_announced_values_names_and_addresses(spark):
+    """Found by labelers that no one tells which texts hold personal data, in a column of many rows."""
+    rows = frame(spark, [t for t, _ in LABELLED] * 5).select("doc_id", "text", personal_data.candidates(F.col("text")).alias("c"), personal_data.base_spans(F.col("text")).alias("base"))
+    classifier = personal_data.fit(rows.select(F.explode("c.votes").alias("votes")))
+    spans = personal_data.labelled(F.col("base"), personal_data.accepted(F.col("c"), F.col("base"), classifier))
+    got = rows.select("doc_id", "text", spans.alias("s")).orderBy("doc_id").collect()
+    assert [[r["text"][s["start"] : s["end"]] for s in r["s"]] for r in got] == [found for _, found in LABELLED] * 5
+    empty = personal_data.fit(rows.limit(0).select(F.explode("c.votes").alias("votes")))
+    assert set(empty.weights) == set(personal_data.LEARNED_KINDS)
+
+
 MIT = """MIT License
 
 Copyright (c) 2020 A. Body
