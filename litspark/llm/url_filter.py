@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from litspark.llm.storage import stored
 
-#: Path segments told apart; what follows stays with the last one.
-DEPTH = 4
+#: Path segments that are looked at one by one; deeper ones follow 2, 4, 8 and so on at a time.
+SINGLE = 4
 
 #: A place with more values than this, each of fewer pages than that on average, is a wildcard.
 WILDCARD_VALUES, WILDCARD_PAGES = 3, 20
@@ -49,11 +49,13 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def with_templates(pages: DataFrame) -> DataFrame:
-    """Add ``template`` and its ``parent`` to rows with host and path."""
-    rows = pages.withColumn("segments", F.split(F.regexp_replace("path", "^/", ""), "/", DEPTH))
+    """Add ``template`` and its ``parent`` to rows with host and path; the whole path counts, however deep."""
+    rows = pages.withColumn("segments", F.split(F.regexp_replace("path", "^/", ""), "/"))
+    deepest = rows.agg(F.max(F.size("segments"))).first()[0] or 0
     rows = rows.withColumns({"template": F.lit(""), "parent": F.lit("")})
-    for level in range(DEPTH):
-        segment = F.get("segments", F.lit(level))
+    at, width = 0, 1
+    while at < deepest:
+        segment = F.when(F.size("segments") > at, F.array_join(F.slice("segments", at + 1, width), "/"))
         values = rows.where(segment.isNotNull()).groupBy("host", "template").agg(F.approx_count_distinct(segment).alias("values"), F.count("*").alias("n"))
         wild = values.where((F.col("values") > WILDCARD_VALUES) & (F.col("n") < F.col("values") * WILDCARD_PAGES))
         wild = stored(wild.select("host", "template", F.lit(True).alias("wild")), "url-wildcards")
@@ -62,6 +64,7 @@ def with_templates(pages: DataFrame) -> DataFrame:
             {"parent": F.when(segment.isNull(), F.col("parent")).otherwise(F.col("template")), "template": F.when(segment.isNull(), F.col("template")).otherwise(branch)}
         )
         rows = rows.drop("wild")
+        at, width = at + width, 1 if at + width < SINGLE else 2 * width
     return rows.drop("segments")
 
 

@@ -75,6 +75,14 @@ def test_a_template_of_mostly_blocked_pages_is_rejected(spark):
     assert {got[i] for i in range(40)} == {"block"} and {got[i] for i in range(40, 80)} == {"allow"}
 
 
+def test_deep_path_segments_are_told_apart(spark):
+    """Only the sixth segment tells the blocked pages; one path is very deep."""
+    rows = [(i, f"http://h.org/a/b/c/d/e/{'bad' if i < 40 else 'good'}/{i}") for i in range(80)] + [(99, "http://deep.org" + "/x" * 300)]
+    rules = {f"h.org/a/b/c/d/e/bad/{i}": "block" for i in range(10, 40)}
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge(spark.createDataFrame(rows, "page_id bigint, url string"), rules).collect()}
+    assert {i for i, verdict in got.items() if verdict == "block"} == set(range(40)) and len(got) == 81
+
+
 def test_near_duplicate_vectors_match_all_pairs(spark):
     rng = random.Random(5)
     centres = [[rng.gauss(0, 1) for _ in range(16)] for _ in range(6)]
