@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litspark.functions import text_file_name
-from litspark.operators import download, enrich, harvest, review, scoring, tei, works
+from litspark.operators import download, enrich, harvest, review, scoring, snowball, tei, works
 from litspark.operators.rounds import Service, fetch_documents
 from litspark.plans.select import SelectInputs
 from litspark.session import ensure_checkpoint_dir, read_table, work_dir
@@ -151,6 +151,25 @@ def review_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review.review_flow(s.candidates, works.unique_works(s.candidates, s.fields), review_corpus(spark, tables_dir))
 
 
+def run_snowball(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the works that the texts cite, those the searches missed (most cited first), and the documents that failed."""
+    paths = {k: os.path.join(out_dir, k) for k in ("cited", "works", "missed", "errors")}
+    files = [read_table(spark, tables_dir, n).select("path", "content") for n in ("tei_files", "tei_list_files")]
+    writers.write_table(snowball.cited_works(tei.scan_tei_files(files[0].union(files[1]))), paths["cited"])
+    cited = spark.read.parquet(paths["cited"])
+    writers.write_table(cited.where("kind is not null").select("path", "kind", "error"), paths["errors"])
+    candidates = SelectInputs(spark, tables_dir, materialize=False).candidates
+    writers.write_table(snowball.snowball_works(cited, candidates), paths["works"])
+    missed = spark.read.parquet(paths["works"]).where("not found")
+    writers.write_table(missed.drop("found").orderBy(F.desc("cited_by"), "title_key"), paths["missed"])
+    return paths
+
+
+def snowball_works(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every work that the texts cite, with the number of citing documents and whether the searches found it."""
+    return spark.read.parquet(run_snowball(spark, tables_dir, work_dir(spark, "snowball"))["works"])
+
+
 def run_scoring(spark: SparkSession, tables_dir: str, out_dir: str, settings: ScoringSettings = ScoringSettings()) -> dict[str, str]:
     """Write the ranked top of the list and the stability of all ranks, with the weights used."""
     from litspark.plans.scoring import METRICS_AS_OF
