@@ -35,8 +35,8 @@ from litspark.functions import host_of, non_blank
 class Request:
     """One HTTP request: method, URL, query parameters or a JSON body, and a timeout.
 
-    ``given`` is what the requested row brought for the transport, such as an answer kept earlier;
-    ``attempt`` counts the tries of one client for one document.
+    ``given`` is what the requested row brought for the transport, such as an answer kept earlier
+    (in a batch a list, one value for each ID); ``attempt`` counts the tries of one client for one document.
     """
 
     url: str
@@ -247,17 +247,20 @@ def lookup_batches(
     The service answers a POST of ``{"ids": [...]}`` with a JSON array aligned to the
     request (null for unknown IDs).  One output row per requested ID; a failed
     batch gives its status and a NULL record for each of its IDs.  ``seq`` grows with
-    the time of arrival.
+    the time of arrival.  A column ``given`` of ``ids`` (one value for each ID) goes to the
+    transport with the request.
     """
     n = partitions or max(1, ids.sparkSession.sparkContext.defaultParallelism)
-    distinct = ids.select("id").where(non_blank(F.col("id")).isNotNull()).distinct()
+    given = F.col("given") if "given" in ids.columns else F.lit(None).cast("string").alias("given")
+    distinct = ids.select("id", given).where(non_blank(F.col("id")).isNotNull()).dropDuplicates(["id"])
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         transport, numbers = transport_factory(), ArrivalNumbers()
-        pending: list[str] = []
+        pending: list[tuple] = []
 
-        def send(chunk: list[str]) -> Iterator[tuple]:
-            req = Request(endpoint, {"fields": fields}, json_body={"ids": chunk}, method="POST", timeout=30.0)
+        def send(batch: list[tuple]) -> Iterator[tuple]:
+            chunk, own = [k for k, _ in batch], [g for _, g in batch]
+            req = Request(endpoint, {"fields": fields}, json_body={"ids": chunk}, method="POST", timeout=30.0, given=own)
             resp, _ = call_with_retries(transport, req, policy, sleep)
             records = [None] * len(chunk)
             if resp.status == 200:
@@ -272,7 +275,7 @@ def lookup_batches(
                 yield numbers.next(), batch_no, k, resp.status, t, r
 
         for pdf in frames:
-            pending.extend(pdf["id"].tolist())
+            pending.extend(zip(pdf["id"], pdf["given"]))
             while len(pending) >= batch_size:
                 yield from send(pending[:batch_size])
                 pending = pending[batch_size:]

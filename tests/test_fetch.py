@@ -108,6 +108,17 @@ def test_lookup_batches_split_into_hundreds(spark):
     assert [r for r in rows if r["requested_id"] == "id005"][0]["record"] is None
 
 
+def test_kept_answers_go_with_their_batch(spark):
+    ids = spark.range(250).selectExpr("concat('id', id) as id", "if(id % 3 = 0, null, concat('{\"n\": ', id, '}')) as given")
+
+    def service():
+        return lambda req: fetch.Response(200, json.dumps([g and json.loads(g) for g in req.given]).encode())
+
+    out = fetch.lookup_batches(ids, service, "http://s/batch", "n", partitions=2, sleep=lambda s: None)
+    got = {r["requested_id"]: r["record"] for r in out.collect()}
+    assert got == {f"id{k}": f'{{"n": {k}}}' if k % 3 else None for k in range(250)}
+
+
 def test_lookup_retries_are_bounded(spark):
     ids = spark.createDataFrame([("a",)], "id string")
 
