@@ -15,7 +15,7 @@ from litspark.streaming import fetch_outcomes, paper_upsert, tei_text
 from litspark.streaming.common import stream_table
 
 
-# Files of a micro-batch of a merge, whose cost is mostly per batch.
+# Files of a micro-batch.  Each batch opens and commits every partition of the state, however few its rows.
 FILES_PER_BATCH = 1_000
 
 
@@ -33,10 +33,10 @@ def stream_paper_upsert(spark: SparkSession, tables_dir: str, work: str | None =
 def stream_fetch_outcomes(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Each download task's outcome after streaming the fetch log (late and repeated rows included)."""
     out, ck = _dirs(spark, "fetch_outcomes", work)
-    return fetch_outcomes.run_fetch_outcomes(spark, stream_table(spark, tables_dir, "fetch_attempts"), out, ck)
+    return fetch_outcomes.run_fetch_outcomes(spark, stream_table(spark, tables_dir, "fetch_attempts", FILES_PER_BATCH), out, ck)
 
 
 def stream_tei_to_text(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Text of every TEI file after streaming the files, each path once."""
     out, ck = _dirs(spark, "tei_text", work)
-    return tei_text.run_tei_text(spark, stream_table(spark, tables_dir, "tei_files"), out, ck)
+    return tei_text.run_tei_text(spark, stream_table(spark, tables_dir, "tei_files", FILES_PER_BATCH), out, ck)
