@@ -2,80 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from litspark.operators.download import judged_attempts
-from litspark.streaming.common import append_to_changelog, run_to_end
-
-_OUT = (
-    "paper_id string, url string, version long, attempts long, accepted boolean, "
-    "accepted_attempt_id long, last_requested_us long"
-)
-_STATE = "ids array<long>, acc_us long, acc_id long, last_us long, version long"
+from litspark.sinks.versions import KeyedTable
+from litspark.streaming.common import run_to_end
 
 
-def _merge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        ids, acc_us, acc_id, last_us, version = state.get
-        ids = set(ids)
-    else:
-        ids, acc_us, acc_id, last_us, version = set(), None, None, None, 0
-    before = (len(ids), acc_us, acc_id, last_us)
-    ids.update(int(i) for i in pdf["attempt_id"])
-    top = int(pdf["requested_us"].max())
-    last_us = top if last_us is None else max(last_us, top)
-    ok = pdf[pdf["accepted"]]
-    if len(ok):
-        cand = min(zip(ok["requested_us"].astype("int64"), ok["attempt_id"].astype("int64")))
-        if acc_us is None or cand < (acc_us, acc_id):
-            acc_us, acc_id = int(cand[0]), int(cand[1])
-    if (len(ids), acc_us, acc_id, last_us) == before:
-        return  # a redelivered row changes nothing
-    version += 1
-    state.update((sorted(ids), acc_us, acc_id, last_us, version))
-    yield pd.DataFrame(
-        {
-            "paper_id": [key[0]],
-            "url": [key[1]],
-            "version": [version],
-            "attempts": [len(ids)],
-            "accepted": [acc_id is not None],
-            "accepted_attempt_id": pd.array([acc_id], dtype="Int64"),
-            "last_requested_us": [last_us],
-        }
-    )
-
+def task_outcomes(attempts: DataFrame) -> DataFrame:
+    """The outcome of each ``task`` (paper_id, url) by all its attempts so far.
 
-def outcome_changes(attempts: DataFrame) -> DataFrame:
-    """Stream of task outcome versions; response bytes are reduced to flags first."""
-    j = judged_attempts(attempts).select(
-        "paper_id", "url", "attempt_id", "accepted", F.unix_micros("requested_at").alias("requested_us")
+    Attempts count by their distinct IDs, so a redelivered row changes nothing.
+    """
+    first = F.min(F.when(F.col("accepted"), F.struct("requested_at", "attempt_id"))).alias("first")
+    tasks = judged_attempts(attempts).groupBy(F.struct("paper_id", "url").alias("task")).agg(
+        F.collect_set("attempt_id").alias("ids"), first, F.max("requested_at").alias("last_requested_at")
     )
-    return j.groupBy("paper_id", "url").applyInPandasWithState(
-        _merge, _OUT, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def current_outcomes(changelog: DataFrame) -> DataFrame:
-    """The newest outcome version per task."""
-    cur = F.max_by(F.struct("attempts", "accepted", "accepted_attempt_id", "last_requested_us"), F.col("version")).alias("r")
-    return changelog.groupBy("paper_id", "url").agg(cur).select(
-        "paper_id",
-        "url",
-        F.col("r.attempts").alias("attempts"),
-        F.col("r.accepted").alias("accepted"),
-        F.col("r.accepted_attempt_id").alias("accepted_attempt_id"),
-        F.timestamp_micros("r.last_requested_us").alias("last_requested_at"),
+    return tasks.select(
+        "task",
+        F.size("ids").cast("long").alias("attempts"),
+        F.col("first").isNotNull().alias("accepted"),
+        F.col("first.attempt_id").alias("accepted_attempt_id"),
+        "last_requested_at",
     )
 
 
 def run_fetch_outcomes(spark: SparkSession, attempts_stream: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Process everything available, then return the current outcome per task."""
-    run_to_end(append_to_changelog(outcome_changes(attempts_stream), out_dir, checkpoint_dir))
-    return current_outcomes(spark.read.parquet(out_dir))
+    """Merge everything available into the keyed table in ``out_dir``, then return the current outcome per task.
+
+    A micro-batch gives the new outcome of each task that it touches.  The attempts of a task only
+    grow in number, so the outcome with the most is the newest.
+    """
+    table = KeyedTable(spark, out_dir, "task", "attempts")
+    changed = task_outcomes(attempts_stream).writeStream.outputMode("update").foreachBatch(table.merge)
+    run_to_end(changed.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    return table.compacted().select("task.*", "attempts", "accepted", "accepted_attempt_id", "last_requested_at")
