@@ -1,8 +1,7 @@
 """Structured Streaming jobs: tables kept current while logs arrive.
 
-Each job reads a log as a stream, keeps per-key state in Spark's state store,
-and appends only real changes to a Parquet changelog through the exactly-once
-file sink.  The current table is the newest changelog row per key.  Restarting
-with the same checkpoint folder resumes from the last committed batch; a replayed
-batch finds its changes already in the state and writes nothing new.
+Each job reads a log as a stream and keeps what it needs of earlier rows in its
+checkpoint or its table.  Records and outcomes are merged into a keyed table;
+texts are appended through the exactly-once file sink.  Restarting with the same
+folders resumes from the last committed batch; a replayed batch changes nothing.
 """
