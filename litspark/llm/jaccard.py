@@ -38,6 +38,9 @@ REGION_DOCUMENTS = 1000
 #: the set it holds beyond what a near copy may lack.
 SCREENED = 0.4
 
+#: Shingle hashes of a run of documents that the first screening holds at once.
+HASHES_AT_ONCE = 1 << 20
+
 
 def _summary(texts: pa.Array) -> pa.Array:
     """Size and digest of each text's shingle set; no digest for an empty set."""
@@ -80,35 +83,38 @@ _SCREEN = pa.schema([("bucket", pa.int32()), ("c0", pa.binary()), ("c1", pa.bina
 def _screen_messages(n_buckets: int, percent: int):
     """Each document's smallest hashes by bucket, and how many of them must be shared.
 
-    A hash that several documents of a batch hold is sent once, without a document; it is
+    A hash that several documents of a run hold is sent once, without a document; it is
     counted here for all of them.  So a passage that every document holds stays small.
     """
 
+    def messages(ids: np.ndarray, keys: list[np.ndarray], balance: list[int]) -> pa.RecordBatch:
+        key, owner, balance = np.concatenate(keys), np.repeat(np.arange(len(keys)), [len(k) for k in keys]), np.array(balance)
+        order = np.argsort(key, kind="stable")
+        key, owner = key[order], owner[order]
+        first = np.r_[True, key[1:] != key[:-1]] if len(key) else np.zeros(0, bool)
+        repeated = ~first | ~np.r_[first[1:], True] if len(key) else first
+        balance = balance + np.bincount(owner[repeated], minlength=len(balance))
+        docs = np.where(repeated, -1, owner)[first]
+        docs = np.where(docs < 0, np.iinfo(np.int64).min, ids[docs])
+        key = key[first]
+        out = [m | {"balance": False} for m in _messages((key % np.uint64(n_buckets)).astype(np.int32), [docs, (key >> np.uint64(16)).astype(np.uint32)])]
+        out += [m | {"balance": True} for m in _messages((ids % n_buckets).astype(np.int32), [ids, balance])]
+        return pa.RecordBatch.from_pylist(out, _SCREEN)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys, owners, balance = batch.column(0).to_numpy(zero_copy_only=False), [], [], []
+            ids, keys, balance, start, size = batch.column(0).to_numpy(zero_copy_only=False), [], [], 0, 0
             for rows, words in word_chunks(batch.column(1), NOT_SPACE):
-                for row, s in enumerate(shingle_sets(words), rows.start):
+                for s in shingle_sets(words):
                     needed = _needed(len(s), percent)
                     more = max(1, int(len(s) * SCREENED) - (len(s) - needed))
                     # A near copy may be smaller by the limit, and its surplus with it, less rounding.
                     balance.append(-max(1, more * percent // 100 - 2))
                     keys.append(s[: len(s) - needed + more])
-                    owners.append(np.full(len(keys[-1]), row))
-            if not keys:
-                continue
-            key, owner, balance = np.concatenate(keys), np.concatenate(owners), np.array(balance)
-            order = np.argsort(key, kind="stable")
-            key, owner = key[order], owner[order]
-            first = np.r_[True, key[1:] != key[:-1]] if len(key) else np.zeros(0, bool)
-            repeated = ~first | ~np.r_[first[1:], True] if len(key) else first
-            balance = balance + np.bincount(owner[repeated], minlength=len(balance))
-            docs = np.where(repeated, -1, owner)[first]
-            docs = np.where(docs < 0, np.iinfo(np.int64).min, ids[docs])
-            key = key[first]
-            out = [m | {"balance": False} for m in _messages((key % np.uint64(n_buckets)).astype(np.int32), [docs, (key >> np.uint64(16)).astype(np.uint32)])]
-            out += [m | {"balance": True} for m in _messages((ids % n_buckets).astype(np.int32), [ids, balance])]
-            yield pa.RecordBatch.from_pylist(out, _SCREEN)
+                    size += len(s)
+                if size >= HASHES_AT_ONCE or rows.stop == len(ids):
+                    yield messages(ids[start : rows.stop], keys, balance)
+                    keys, balance, start, size = [], [], rows.stop, 0
 
     return run
 

@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 
 from litspark.llm.storage import stored
 
-#: Encoded words kept by each Python worker.
+#: Encoded words kept by each Python worker during a task, and between tasks, when other jobs need the memory.
 KEPT_WORDS = 1_200_000
+IDLE_WORDS = 200_000
 
 #: Words of letters that the tokenizer gets as one text.
 JOINED_WORDS = 500
 
 #: Texts are encoded in runs of about this many characters.
-RUN_CHARACTERS = 4 << 20
+RUN_CHARACTERS = 1 << 20
 
 #: A piece may leave this part of its class unused before a document is cut again.
 SLACK = 0.02
@@ -100,6 +101,11 @@ class Encoder:
             for w, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[w] = np.array(e.ids, "<u4").tobytes()
 
+    def rest(self) -> None:
+        """Forget the words if they are too many to keep while no text is encoded."""
+        if len(self.known) > IDLE_WORDS:
+            self.known = {}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed unsigned 32-bit values."""
         split = [_BLANKS.split(t) if any(c in t for c in _UNUSUAL_BLANKS) else t.split() for t in texts]
@@ -156,6 +162,7 @@ def _pieces(tokenizer_json: str, end_id: int, capacity: int):
                 types = [pa.int64()] * 5 + [pa.int32()] + [pa.int64()] * 2
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 8, types)]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "start", "length", "ids_crc32", "tokens", "class", "part", "place"])
+        encoder.rest()
 
     return run
 

@@ -245,3 +245,43 @@ def test_memory_of_a_large_batch_is_bounded():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 250e6
+
+
+def screening_balance(batch):
+    """Shared hashes of each document less what it needs, summed over one bucket."""
+    messages = pa.Table.from_batches(jaccard._screen_messages(1, 75)(iter([batch])))
+    total = {}
+    for row in jaccard._screen(messages).to_pylist():
+        total[row["doc"]] = total.get(row["doc"], 0) + row["n"]
+    return total
+
+
+def test_screening_of_a_large_batch_is_bounded_and_counts_across_runs(monkeypatch):
+    # Made up for the test: 10,000 documents of 400 words, with a copy of every third one.
+    texts = [" ".join(f"{i - i % 3 // 2}w{k}" for k in range(400)) for i in range(10_000)]
+    batch = pa.record_batch({"doc": pa.array(range(len(texts))), "text": pa.array(texts)})
+    tracemalloc.start()
+    for _ in jaccard._screen_messages(200, 75)(iter([batch])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    few = batch.slice(0, 60)
+    whole = screening_balance(few)
+    monkeypatch.setattr(jaccard, "HASHES_AT_ONCE", 1)
+    monkeypatch.setattr("litspark.llm.words.CHUNK_BYTES", 1000)
+    assert screening_balance(few) == whole
+    assert {d for d, n in whole.items() if n >= 0} == {d for d in range(60) if d % 3}
+
+
+def test_encoded_words_are_not_kept_for_long():
+    """A worker that has packed very many different words leaves their memory to later jobs."""
+    with open(VOCABULARY, encoding="utf-8") as f:
+        encoder = packing.Encoder(f.read())
+    encoder.known = {f"w{i}": b"" for i in range(packing.IDLE_WORDS)}
+    encoder.rest()
+    assert len(encoder.known) == packing.IDLE_WORDS
+    encoder.encode(["a few words more"])
+    encoder.rest()
+    assert not encoder.known
+    assert encoder.encode(["a few"]) == [np.array(encoder.tokenizer.encode("a few", add_special_tokens=False).ids, "<u4").tobytes()]
