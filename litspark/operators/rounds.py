@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litspark.operators.download import starts_pdf
@@ -73,17 +73,23 @@ def collect_pages(runs: DataFrame, service: Service, path: str) -> None:
         pages.withColumn("token", F.from_json("body", "token string")["token"]).write.mode("append").parquet(path)
 
 
+def place(key: str) -> Column:
+    """Where a key comes in the order of rounds: its hash, from 0 to 2**32 - 1."""
+    return F.shiftrightunsigned(F.xxhash64(key), 32)
+
+
 def look_up(ids: DataFrame, service: Service, path: str, key: str, at_once: int = LOOKUPS_AT_ONCE) -> None:
     """Store the service's answers to the distinct ``id`` values that ``path`` has none for.
 
-    ``key`` is the column of an answer that repeats the requested ID.
+    ``key`` is the column of an answer that repeats the requested ID.  Every round asks for the
+    IDs of one range of ``place``, so a service that keeps answers in that order reads each once.
     """
     ensure_checkpoint_dir(ids.sparkSession)
     answered = written_before(ids.sparkSession, path, f"{key} string").withColumnRenamed(key, "id")
     missing = ids.select("id").distinct().join(answered, "id", "left_anti").checkpoint()
     rounds = -(-missing.count() // at_once)
     for k in range(rounds):
-        service(missing.where(F.pmod(F.xxhash64("id"), F.lit(rounds)) == k)).write.mode("append").parquet(path)
+        service(missing.where(F.shiftright(place("id") * rounds, 32) == k)).write.mode("append").parquet(path)
     if not rounds and answered.isEmpty():  # an empty table is a result too
         service(missing).write.mode("append").parquet(path)
 
